@@ -157,11 +157,12 @@ def inventory_mac_match(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT
                 F.explode("deviceData.mac").alias("mac"))
         .where(F.col("mac").isNotNull())
     )
-    exact = inv.select("run_date", F.col("mac").alias("_m"), F.lit(True).alias("_hit")).distinct()
-    normed = inv.select("run_date", norm_mac("mac").alias("_n"), F.lit(True).alias("_nhit")).distinct()
+    exact = inv.select(F.col("run_date").alias("_d"), F.col("mac").alias("_m"), F.lit(True).alias("_hit")).distinct()
+    normed = inv.select(F.col("run_date").alias("_nd"), norm_mac("mac").alias("_n"),
+                        F.lit(True).alias("_nhit")).distinct()
     c = clients.withColumn("nmac", norm_mac("mac"))
-    c = c.join(exact, (c["run_date"] == exact["run_date"]) & (c["mac"] == exact["_m"]), "left").drop(exact["run_date"])
-    c = c.join(normed, (c["run_date"] == normed["run_date"]) & (c["nmac"] == normed["_n"]), "left").drop(normed["run_date"])
+    c = c.join(exact, (c["run_date"] == exact["_d"]) & (c["mac"] == exact["_m"]), "left")
+    c = c.join(normed, (c["run_date"] == normed["_nd"]) & (c["nmac"] == normed["_n"]), "left")
     return c.groupBy("run_date").agg(
         F.count(F.lit(1)).alias("clients"),
         F.count(F.when(F.col("_hit"), 1)).alias("exact"),

@@ -1,0 +1,20 @@
+"""DuckDB SQL that states what some queries return, for cross-checking.
+
+Each .sql file in the sql folder beside this module is named after the
+query it describes and reads the input tables as views of the same names.
+"""
+
+from __future__ import annotations
+
+import os
+
+SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
+
+
+def oracle_queries() -> dict[str, str]:
+    out = {}
+    for name in sorted(os.listdir(SQL_DIR)):
+        if name.endswith(".sql"):
+            with open(os.path.join(SQL_DIR, name), encoding="utf-8") as f:
+                out[name[:-4]] = f.read()
+    return out

@@ -22,7 +22,8 @@ def _norm(v, digits: int):
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.isoformat()
     if isinstance(v, dt.date):
-        return v.isoformat()
+        # Other engines hand dates over as midnight timestamps.
+        return dt.datetime.combine(v, dt.time()).isoformat()
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
     return v
@@ -54,3 +55,16 @@ def assert_same_rows(spark_df, other: pd.DataFrame, columns=None, digits: int =
             f"{sum((a - b).values())} rows only in Spark, {sum((b - a).values())} only in the other;"
             f"\nSpark only: {only_a}\nOther only: {only_b}\ncolumns: {columns}"
         )
+
+
+def assert_close_by_key(spark_df, other: pd.DataFrame, keys, value: str, tolerance: float):
+    """Same keys on both sides, and per key the value differs by at most `tolerance`."""
+    left = spark_rows(spark_df)
+    other = other.astype(object).where(pd.notna(other), None)
+    a = {tuple(_norm(v, 9) for v in r[:-1]): r[-1] for r in left[[*keys, value]].itertuples(index=False, name=None)}
+    b = {tuple(_norm(v, 9) for v in r[:-1]): r[-1] for r in other[[*keys, value]].itertuples(index=False, name=None)}
+    assert len(a) == len(left) and len(b) == len(other), "keys repeat"
+    assert a.keys() == b.keys(), f"keys differ: {list(a.keys() - b.keys())[:3]} / {list(b.keys() - a.keys())[:3]}"
+    bad = [(k, a[k], b[k]) for k in a
+           if (a[k] is None) != (b[k] is None) or (a[k] is not None and abs(a[k] - b[k]) > tolerance)]
+    assert not bad, f"{len(bad)} values differ: {bad[:5]}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 from collections import Counter
 
@@ -24,6 +25,8 @@ def _norm(v, digits: int):
     if isinstance(v, dt.date):
         # Other engines hand dates over as midnight timestamps.
         return dt.datetime.combine(v, dt.time()).isoformat()
+    if isinstance(v, decimal.Decimal):
+        return _norm(float(v), digits)
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
     return v
@@ -43,10 +46,12 @@ def spark_rows(sdf) -> pd.DataFrame:
 
 
 def assert_same_rows(spark_df, other: pd.DataFrame, columns=None, digits: int = 6, show: int = 5):
-    """Both sides hold the same rows, each as often, floats to `digits` places."""
+    """Both sides hold the same rows, each as often, floats to `digits` places.
+
+    `other` holds Python values (NULL as None, so NaN stays distinct from NULL).
+    """
     left = spark_rows(spark_df)
     columns = list(columns or left.columns)
-    other = other.astype(object).where(pd.notna(other), None)
     a, b = rows_of(left, columns, digits), rows_of(other, columns, digits)
     if a != b:
         only_a = list((a - b).items())[:show]
@@ -58,9 +63,11 @@ def assert_same_rows(spark_df, other: pd.DataFrame, columns=None, digits: int =
 
 
 def assert_close_by_key(spark_df, other: pd.DataFrame, keys, value: str, tolerance: float):
-    """Same keys on both sides, and per key the value differs by at most `tolerance`."""
+    """Same keys on both sides, and per key the value differs by at most `tolerance`.
+
+    `other` holds Python values, NULL as None.
+    """
     left = spark_rows(spark_df)
-    other = other.astype(object).where(pd.notna(other), None)
     a = {tuple(_norm(v, 9) for v in r[:-1]): r[-1] for r in left[[*keys, value]].itertuples(index=False, name=None)}
     b = {tuple(_norm(v, 9) for v in r[:-1]): r[-1] for r in other[[*keys, value]].itertuples(index=False, name=None)}
     assert len(a) == len(left) and len(b) == len(other), "keys repeat"

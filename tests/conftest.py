@@ -53,3 +53,12 @@ def duck(sf: str):
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir(sf)}/{t}.parquet')")
     return con
+
+
+def duck_rows(sf: str, sql: str):
+    """Run SQL on DuckDB; the result as a DataFrame of Python values (NULL as None)."""
+    import pandas as pd
+
+    rel = duck(sf).execute(sql)
+    columns = [d[0] for d in rel.description]
+    return pd.DataFrame(rel.fetchall(), columns=columns, dtype=object)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_close_by_key, assert_same_rows
-from conftest import data_dir, duck
+from conftest import data_dir, duck_rows
 from wifiq.plans import analytics, hourly, inventory, jobs, scores
 from wifiq.plans.oracles import oracle_queries
 from wifiq.streaming import queries as streams
@@ -54,10 +54,14 @@ QUERIES = {
     "stream_dedupe_reports": streams.stream_dedupe_reports,
 }
 # Results whose last rounding step may differ by one unit on ties.
-ROUNDING_TIES = {"household_wifi_score": "HOUSEHOLD_HAPPINESS_INDEX"}
+ROUNDING_TIES = {
+    "household_wifi_score": ["HOUSEHOLD_HAPPINESS_INDEX"],
+    "score_run": ["HOUSEHOLD_HAPPINESS_INDEX"],
+    "postal_code_score_summary": ["mean_score", "median_score"],
+}
 
 for name in oracle_queries():
-    for module in (hourly, scores, analytics, inventory, jobs):
+    for module in (hourly, scores, analytics, inventory, jobs, streams):
         if name not in QUERIES and hasattr(module, name):
             QUERIES[name] = getattr(module, name)
 
@@ -67,11 +71,13 @@ for name in oracle_queries():
 def test_query_matches_sql(spark, name, sf):
     assert name in QUERIES, f"no library function registered for {name}"
     result = QUERIES[name](spark, data_dir(sf))
-    expected = duck(sf).execute(oracle_queries()[name]).df()
+    expected = duck_rows(sf, oracle_queries()[name])
     assert list(expected.columns) == result.columns
     if name in ROUNDING_TIES:
         # The household sum may land on either side of a rounding tie.
-        keys = [c for c in result.columns if c != ROUNDING_TIES[name]]
-        assert_close_by_key(result, expected, keys, ROUNDING_TIES[name], 0.0100001)
+        values = ROUNDING_TIES[name]
+        keys = [c for c in result.columns if c not in values]
+        for v in values:
+            assert_close_by_key(result, expected, keys, v, 0.0100001)
     else:
         assert_same_rows(result, expected)

@@ -1,9 +1,11 @@
 """Household usage shares, quadrant weights and the household Wi-Fi score.
 
-Every household quantity is a window whose partition keys include the
-account and gateway.  The scored profiles are hash-partitioned once on
-(run, account, gateway), after which every window here runs without another
-exchange: no aggregate is joined back.
+Every household quantity is a grouped aggregate joined back to the
+profiles.  Aggregates combine partially on every task before the shuffle,
+so a gateway that holds a large share of all profiles adds one row per task
+instead of a hot window partition; the join back of such a gateway is split
+by adaptive skew-join handling, and a small aggregate side is broadcast by
+adaptive execution after its size is measured.
 """
 
 from __future__ import annotations
@@ -11,12 +13,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wifiq.config import DEFAULT_SCORE, ScoreConfig
 from wifiq.functions.numeric import r2
 from wifiq.functions.timeutil import hour_literal
+from wifiq.operators.grouping import with_group_aggregates
 from wifiq.operators.profiles import clean_labels, client_profiles, trailing_window
 from wifiq.operators.scoring import score_components
 from wifiq.schemas import GATEWAY_KEYS, HOUSEHOLD_KEYS, IDENTITY_KEYS, SCORE_COLUMNS
@@ -36,9 +39,9 @@ def _not_null(cols: Sequence[str]) -> Column:
 def usage_share(df: DataFrame, run_cols: Sequence[str] = ()) -> DataFrame:
     """Total household packets and each profile's share of them."""
     usage_keys = [*IDENTITY_KEYS, "GW_MODEL"]
-    w = Window.partitionBy(*run_cols, *usage_keys)
-    highest = F.when(_not_null(usage_keys), F.sum("sum_usage").over(w))
-    return df.withColumn("highest_usage", highest).withColumn(
+    df = with_group_aggregates(df, [*run_cols, *usage_keys], [F.sum("sum_usage").alias("_usage_total")])
+    highest = F.when(_not_null(usage_keys), F.col("_usage_total"))
+    return df.withColumn("highest_usage", highest).drop("_usage_total").withColumn(
         "packets_perc", r2(F.try_divide(F.col("sum_usage"), F.col("highest_usage")))
     )
 
@@ -62,10 +65,11 @@ def quadrant_weights(df: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreConf
     usage_high = F.col("packets_perc") >= F.lit(cfg.usage_high_from)
     q = quadrant(F.col("med_maxtx") > F.lit(cfg.modulation_high_above), usage_high)
     eligible = _not_null(HOUSEHOLD_KEYS)
-    w = Window.partitionBy(*run_cols, *GATEWAY_KEYS)
     df = df.withColumn("quadrant", F.when(eligible, q))
-    for name in QUADRANTS:
-        df = df.withColumn(f"n_{name}", F.count_if(F.col("quadrant") == name).over(w))
+    df = with_group_aggregates(
+        df, [*run_cols, *GATEWAY_KEYS],
+        [F.count_if(F.col("quadrant") == name).alias(f"n_{name}") for name in QUADRANTS],
+    )
     occupied = sum(((F.col(f"n_{n}") > 0).cast("int") for n in QUADRANTS), F.lit(0))
     empty = F.lit(0.0)
     for n in DISTRIBUTION_ORDER:
@@ -102,14 +106,20 @@ def household_score(df: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreConfi
     df = df.withColumn(
         "contribution", F.when(eligible, F.col("WIFI_HAPPINESS_INDEX") / F.lit(100.0) * weight)
     )
-    w = Window.partitionBy(*run_cols, *HOUSEHOLD_KEYS)
     # Summed as fixed-scale decimals, so the total and its rounding do not
     # depend on the order in which partitions add their rows.
-    exact = F.sum(F.col("contribution").cast("decimal(38,18)")).over(w)
-    total = F.round(exact * F.lit(100), 2).cast("double")
+    df = with_group_aggregates(df, [*run_cols, *HOUSEHOLD_KEYS], [
+        F.sum(F.col("contribution").cast("decimal(38,18)")).alias("_exact"),
+        F.max(eligible.cast("int")).alias("_eligible"),
+    ])
+    total = F.round(F.col("_exact") * F.lit(100), 2).cast("double")
     clamped = F.when(total < 0, F.lit(0.0)).when(total > 100, F.lit(100.0)).otherwise(total)
-    household_ok = _not_null(HOUSEHOLD_KEYS) & (F.max(eligible.cast("int")).over(w) == 1)
-    return df.withColumn("HOUSEHOLD_HAPPINESS_INDEX", clamped).withColumn("household_scored", household_ok)
+    household_ok = _not_null(HOUSEHOLD_KEYS) & (F.col("_eligible") == 1)
+    return (
+        df.withColumn("HOUSEHOLD_HAPPINESS_INDEX", clamped)
+        .withColumn("household_scored", household_ok)
+        .drop("_exact", "_eligible")
+    )
 
 
 def score_detail(history: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
@@ -120,8 +130,6 @@ def score_detail(history: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreCon
     """
     profiles = client_profiles(history, run_cols)
     profiles = profiles.where(_not_null(IDENTITY_KEYS))
-    # One shuffle on (run, account, gateway) serves every window below.
-    profiles = profiles.repartition(*[F.col(c) for c in (*run_cols, "accountSourceId", "deviceSourceId")])
     df = score_components(profiles, run_cols, cfg)
     df = df.select("*", *clean_labels(cfg))
     df = usage_share(df, run_cols)

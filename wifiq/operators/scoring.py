@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wifiq.config import (
@@ -23,6 +23,7 @@ from wifiq.config import (
     ScoreConfig,
 )
 from wifiq.functions.numeric import clamp01, lower_median, r2
+from wifiq.operators.grouping import with_group_aggregates
 from wifiq.schemas import IDENTITY_KEYS
 
 
@@ -90,10 +91,14 @@ def retransmission_and_reboot_scores(profiles: DataFrame, cfg: ScoreConfig = DEF
     return profiles.withColumn("ret_perc", ret).withColumn("norm_reboot", F.coalesce(reboot, F.lit(0.0)))
 
 
-def band_utilization(profiles: DataFrame, run_cols: Sequence[str] = ()) -> Column:
-    """Median of the profiles' median utilization per gateway identity and band."""
-    return lower_median("channel_utilization").over(
-        Window.partitionBy(*run_cols, *IDENTITY_KEYS, "tag")
+def with_band_utilization(profiles: DataFrame, run_cols: Sequence[str] = ()) -> DataFrame:
+    """Median of the profiles' median utilization per gateway identity and band.
+
+    A grouped median joined back, so one very large gateway is not a single
+    window partition.
+    """
+    return with_group_aggregates(
+        profiles, [*run_cols, *IDENTITY_KEYS, "tag"], [lower_median("channel_utilization").alias("band_utilization")]
     )
 
 
@@ -128,6 +133,6 @@ def score_components(profiles: DataFrame, run_cols: Sequence[str] = (), cfg: Sco
     df = signal_scores(profiles, cfg)
     df = link_rate_scores(df, cfg)
     df = retransmission_and_reboot_scores(df, cfg)
-    df = df.withColumn("band_utilization", band_utilization(df, run_cols))
+    df = with_band_utilization(df, run_cols)
     df = df.withColumn("norm_util", utilization_score(F.col("band_utilization"), cfg))
     return df.withColumn("WIFI_HAPPINESS_INDEX", client_score(cfg))

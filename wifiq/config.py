@@ -96,6 +96,28 @@ class ScoreConfig:
     clean_labels_like_brand: bool = False
 
 
+@dataclass(frozen=True)
+class FlattenConfig:
+    """Switches of the flatten and unify steps.  False reproduces the historical rows."""
+
+    # A NULL metric list pads with NULL instead of dropping the band's clients.
+    null_list_as_empty: bool = False
+    # RSSI, noise and packets take the numeric maximum, not the largest text.
+    numeric_max: bool = False
+    # A rebooting report counts once, not once per 5 GHz client position.
+    reboot_once_per_report: bool = False
+    # 2G pods are kept even in gateway-hours without a 5G pod.
+    keep_lone_2g_pods: bool = False
+    # 6 GHz packets, SNR, maximum rates, retransmissions and errors are parsed
+    # instead of stored as 0.
+    parse_6g_metrics: bool = False
+    # Inventory MACs match telemetry MACs in any case and with '-' or ':'.
+    match_mac_any_spelling: bool = False
+
+
+DEFAULT_FLATTEN = FlattenConfig()
+
+
 @dataclass(frozen=True)
 class RunConfig:
     """Timing of the hourly jobs."""
@@ -107,6 +129,7 @@ class RunConfig:
     # The service tier used at run date D is dated D - tier_lag_days.
     tier_lag_days: int = 2
     score: ScoreConfig = field(default_factory=ScoreConfig)
+    flatten: FlattenConfig = field(default_factory=FlattenConfig)
 
 
 DEFAULT_SCORE = ScoreConfig()

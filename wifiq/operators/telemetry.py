@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wifiq.config import DEFAULT_FLATTEN, FlattenConfig
 from wifiq.functions.text import entry_count, gateway_model, to_double, to_int
 from wifiq.functions.timeutil import as_utc, hour_literal
 from wifiq.schemas import (
@@ -88,16 +89,25 @@ def _empty(element_type: T.DataType) -> Column:
     return F.array_repeat(F.lit(None).cast(element_type), 0)
 
 
-def band_entries(band: str, zero_sixg: bool = True) -> Column:
+def band_entries(band: str, cfg: FlattenConfig = DEFAULT_FLATTEN) -> Column:
     """All positions of one band's zipped lists, as ENTRY_TYPE structs.
 
     A NULL list makes the whole zip NULL, which drops the band for the
-    report; shorter lists are padded with NULL.  For 6 GHz only MAC, width,
-    RSSI, noise and rates are zipped; the other metrics are stored as 0.
+    report (unless cfg.null_list_as_empty, where only a NULL MAC list does);
+    shorter lists are padded with NULL.  For 6 GHz only MAC, width, RSSI,
+    noise and rates are zipped; the other metrics are stored as 0 unless
+    cfg.parse_6g_metrics.
     """
     lists = BAND_LISTS[band]
-    zipped = [m for m in lists if band != "6G" or not zero_sixg or m in SIXG_ZIPPED]
-    z = F.arrays_zip(*[F.split(attr(lists[m]), ",").alias(m) for m in zipped])
+    zipped = [m for m in lists if band != "6G" or cfg.parse_6g_metrics or m in SIXG_ZIPPED]
+
+    def split(m: str) -> Column:
+        parts = F.split(attr(lists[m]), ",")
+        if cfg.null_list_as_empty and m != "clientMac":
+            parts = F.coalesce(parts, F.array().cast("array<string>"))
+        return parts.alias(m)
+
+    z = F.arrays_zip(*[split(m) for m in zipped])
 
     def to_entry(e: Column) -> Column:
         fields = [F.lit(band).alias("tag"), e["clientMac"].alias("clientMac")]
@@ -123,20 +133,19 @@ def _kept(entries: Column) -> Column:
     return F.filter(entries, lambda e: e["clientMac"].isNotNull() & (e["clientMac"] != ""))
 
 
-def all_client_entries(bands=("2G", "5G", "6G"), zero_sixg: bool = True) -> Column:
+def all_client_entries(bands=("2G", "5G", "6G"), cfg: FlattenConfig = DEFAULT_FLATTEN) -> Column:
     """Kept client entries of every band of a report, in one array."""
-    return _kept(F.concat(*[band_entries(b, zero_sixg) for b in bands]))
+    return _kept(F.concat(*[band_entries(b, cfg) for b in bands]))
 
 
 def all_pod_entries() -> Column:
     return _kept(F.concat(pod_entries("2G"), pod_entries("5G")))
 
 
-def client_entries(reports: DataFrame, extra: list[Column] | None = None, zero_sixg: bool = True) -> DataFrame:
+def client_entries(reports: DataFrame, extra: list[Column] | None = None,
+                   cfg: FlattenConfig = DEFAULT_FLATTEN) -> DataFrame:
     """One row per kept client entry: report identity, tag, MAC and text metrics."""
-    return reports.select(
-        *gateway_columns(), *(extra or []), F.inline(all_client_entries(zero_sixg=zero_sixg))
-    )
+    return reports.select(*gateway_columns(), *(extra or []), F.inline(all_client_entries(cfg=cfg)))
 
 
 def pod_rows(reports: DataFrame) -> DataFrame:
@@ -149,7 +158,7 @@ def wifi_errors() -> Column:
     return F.filter(F.col("RDKBEVENTS"), lambda e: e["eventCode"].like(WIFI_ERROR_PATTERN))
 
 
-def reboot_weight() -> Column:
+def reboot_weight(cfg: FlattenConfig = DEFAULT_FLATTEN) -> Column:
     """How often a rebooting report counts: once per zipped 5 GHz client position.
 
     With any of the twelve 5 GHz lists NULL the zip is NULL and the report
@@ -160,6 +169,8 @@ def reboot_weight() -> Column:
     for c in BAND_LISTS["5G"].values():
         any_null = any_null | attr(c).isNull()
     weight = F.when(any_null, F.lit(1)).otherwise(F.greatest(*sizes))
+    if cfg.reboot_once_per_report:
+        weight = F.lit(1)
     return F.when(attr("rdkb_rebootreason_split").isNotNull(), weight).otherwise(F.lit(0)).cast("bigint")
 
 
@@ -181,7 +192,7 @@ HEALTH_FIELDS = {
 }
 
 
-def gateway_hour_facts(reports: DataFrame) -> DataFrame:
+def gateway_hour_facts(reports: DataFrame, cfg: FlattenConfig = DEFAULT_FLATTEN) -> DataFrame:
     """Everything the client rows of a gateway-hour share, one row per K.
 
     Independent maxima over the hour's reports; text maxima are lexical.
@@ -201,7 +212,7 @@ def gateway_hour_facts(reports: DataFrame) -> DataFrame:
             F.array_size(errors).alias("n_errors"),
             F.array_max(F.transform(errors, lambda e: e["eventCode"])).alias("err_code"),
             F.array_max(F.transform(errors, lambda e: e["eventCount"])).alias("err_count"),
-            reboot_weight().alias("reboot_w"),
+            reboot_weight(cfg).alias("reboot_w"),
             report_total_clients().alias("report_total"),
         )
         .groupBy(*HOUR_KEYS)
@@ -224,7 +235,14 @@ def gateway_hour_facts(reports: DataFrame) -> DataFrame:
 SIGNAL_METRICS = ["rssi", "noise", "packets_sent", "channel_width", "snr", "maxtx", "maxrx", "tx", "rx"]
 
 
-def client_metric_aggregates(with_counters: bool = True) -> list[Column]:
+def _text_max(name: str, cfg: FlattenConfig) -> Column:
+    """Largest raw text parsed afterwards, or with the switch the largest number."""
+    if cfg.numeric_max:
+        return F.max(to_double(name))
+    return to_double(F.max(name))
+
+
+def client_metric_aggregates(with_counters: bool = True, cfg: FlattenConfig = DEFAULT_FLATTEN) -> list[Column]:
     """Aggregates that de-duplicate client entries of one gateway-hour.
 
     RSSI, noise and packets take the largest raw text (so '-80' beats
@@ -233,9 +251,9 @@ def client_metric_aggregates(with_counters: bool = True) -> list[Column]:
     errors sent and retransmissions.
     """
     aggs = [
-        to_double(F.max("rssi")).alias("rssi"),
-        to_double(F.max("noise")).alias("noise"),
-        to_double(F.max("packets_sent")).alias("packets_sent"),
+        _text_max("rssi", cfg).alias("rssi"),
+        _text_max("noise", cfg).alias("noise"),
+        _text_max("packets_sent", cfg).alias("packets_sent"),
         F.max("channel_width").alias("channel_width"),
         F.max(to_int("snr")).alias("snr"),
         F.max(to_double("maxtx")).alias("maxtx"),
@@ -251,16 +269,16 @@ def client_metric_aggregates(with_counters: bool = True) -> list[Column]:
     return aggs
 
 
-def client_hour_metrics(reports: DataFrame) -> DataFrame:
+def client_hour_metrics(reports: DataFrame, cfg: FlattenConfig = DEFAULT_FLATTEN) -> DataFrame:
     """De-duplicated connected-client metrics per (account, gateway, MAC, band, hour)."""
     keys = ["accountSourceId", "deviceSourceId", "clientMac", "tag", "received_hour"]
-    entries = client_entries(reports)
-    return entries.groupBy(*keys).agg(*client_metric_aggregates(with_counters=False)).select(
+    entries = client_entries(reports, cfg=cfg)
+    return entries.groupBy(*keys).agg(*client_metric_aggregates(False, cfg)).select(
         *keys, *SIGNAL_METRICS
     )
 
 
-def pod_hour_rssi(reports: DataFrame) -> DataFrame:
+def pod_hour_rssi(reports: DataFrame, cfg: FlattenConfig = DEFAULT_FLATTEN) -> DataFrame:
     """Strongest reported signal per pod, band and gateway-hour.
 
     2G pods survive only in gateway-hours that also list a 5G pod, as the
@@ -273,9 +291,10 @@ def pod_hour_rssi(reports: DataFrame) -> DataFrame:
         "received_hour",
         F.inline(all_pod_entries()),
     )
-    return with_pod_rule(rows.groupBy(*keys).agg(F.max("rssi").alias("rssi_text"))).select(
-        *keys, to_double("rssi_text").alias("rssi"), F.lit("pod").alias("client_type")
-    )
+    pods = rows.groupBy(*keys).agg(_text_max("rssi", cfg).alias("rssi"))
+    if not cfg.keep_lone_2g_pods:
+        pods = with_pod_rule(pods)
+    return pods.select(*keys, "rssi", F.lit("pod").alias("client_type"))
 
 
 def with_pod_rule(pods: DataFrame, hour_keys=HOUR_KEYS) -> DataFrame:

@@ -191,7 +191,8 @@ def inventory_job(events: DataFrame, run_date, cfg: RunConfig = DEFAULT_RUN) ->
 def unify_job(reports: DataFrame, devices: DataFrame, run_at: dt.datetime, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Unify job: the run hour's reports and inventory into client-hour rows."""
     window = tm.require_account(tm.run_window(reports, run_at, cfg.lag_hours))
-    return cl.unify_client_hour(window, dv.device_dimension(devices), cfg.lag_hours, cfg.inventory_lag_days)
+    return cl.unify_client_hour(window, dv.device_dimension(devices), cfg.lag_hours, cfg.inventory_lag_days,
+                                cfg.flatten)
 
 
 def score_job(history: DataFrame, run_at: dt.datetime, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:

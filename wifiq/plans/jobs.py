@@ -140,7 +140,7 @@ def backfill(spark: SparkSession, root: str, out_root: str, first: dt.datetime =
     sinks.replace_partitions(wide_hourly(window), paths["wide_history"], "received_hour", WIDE_COLUMNS)
     dimension = dv.device_dimension(spark.read.parquet(paths["devices_history"]).where(
         F.col("received_date").isin(*dates)))
-    unified = cl.unify_client_hour(window, dimension, cfg.lag_hours, cfg.inventory_lag_days)
+    unified = cl.unify_client_hour(window, dimension, cfg.lag_hours, cfg.inventory_lag_days, cfg.flatten)
     sinks.replace_partitions(unified, paths["client_hour_history"], "received_hour", CLIENT_HOUR_COLUMNS)
     history = tb.client_hour_history(spark, root).unionByName(
         sinks.read_history(spark, paths["client_hour_history"], CLIENT_HOUR_COLUMNS)

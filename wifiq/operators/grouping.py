@@ -8,17 +8,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def join_group_aggregates(df: DataFrame, groups: Sequence[tuple[Sequence[str], DataFrame]]) -> DataFrame:
+    """Left-join per-group aggregate frames onto `df`, NULL key values matching NULL.
+
+    Each frame holds its keys and aggregate columns.  A frame small enough is
+    broadcast by adaptive execution after its size is measured; otherwise a
+    skewed key's partition of `df` is split by adaptive skew-join handling.
+    """
+    for n, (keys, grouped) in enumerate(groups):
+        renamed = grouped.select(*[F.col(k).alias(f"_g{n}_{k}") for k in keys],
+                                 *[c for c in grouped.columns if c not in keys])
+        cond = None
+        for k in keys:
+            c = df[k].eqNullSafe(renamed[f"_g{n}_{k}"])
+            cond = c if cond is None else cond & c
+        df = df.join(renamed, cond, "left").drop(*[f"_g{n}_{k}" for k in keys])
+    return df
+
+
 def with_group_aggregates(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
     """Add per-group aggregates to every row of its group (NULL keys group together).
 
-    The grouped side is aggregated map-side before its shuffle and joined
-    back null-safely on the group keys.
+    The grouped side is aggregated map-side before its shuffle.  `df` is read
+    twice, so it should be materialized when it is expensive to compute.
     """
-    grouped = df.groupBy(*keys).agg(*aggs)
-    renamed = grouped.select(*[F.col(k).alias(f"_g_{k}") for k in keys],
-                             *[c for c in grouped.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = df[k].eqNullSafe(renamed[f"_g_{k}"])
-        cond = c if cond is None else cond & c
-    return df.join(renamed, cond, "left").drop(*[f"_g_{k}" for k in keys])
+    return join_group_aggregates(df, [(keys, df.groupBy(*keys).agg(*aggs))])

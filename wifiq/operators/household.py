@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from wifiq.config import DEFAULT_SCORE, ScoreConfig
 from wifiq.functions.numeric import r2
 from wifiq.functions.timeutil import hour_literal
-from wifiq.operators.grouping import with_group_aggregates
+from wifiq.operators.grouping import join_group_aggregates, with_group_aggregates
 from wifiq.operators.profiles import clean_labels, client_profiles, trailing_window
-from wifiq.operators.scoring import score_components
+from wifiq.operators.scoring import band_utilization, row_components, with_client_score
 from wifiq.schemas import GATEWAY_KEYS, HOUSEHOLD_KEYS, IDENTITY_KEYS, SCORE_COLUMNS
+from wifiq.sources.workdir import materialize
 
 QUADRANTS = ("hh", "hl", "lh", "ll")
 # Order in which the weights of empty quadrants are added up.
@@ -36,11 +37,14 @@ def _not_null(cols: Sequence[str]) -> Column:
     return cond
 
 
-def usage_share(df: DataFrame, run_cols: Sequence[str] = ()) -> DataFrame:
-    """Total household packets and each profile's share of them."""
-    usage_keys = [*IDENTITY_KEYS, "GW_MODEL"]
-    df = with_group_aggregates(df, [*run_cols, *usage_keys], [F.sum("sum_usage").alias("_usage_total")])
-    highest = F.when(_not_null(usage_keys), F.col("_usage_total"))
+def household_usage(profiles: DataFrame, run_cols: Sequence[str] = ()) -> DataFrame:
+    """Total packets per gateway identity and family (named highest_usage, but a sum)."""
+    return profiles.groupBy(*run_cols, *IDENTITY_KEYS, "GW_MODEL").agg(F.sum("sum_usage").alias("_usage_total"))
+
+
+def with_usage_share(df: DataFrame) -> DataFrame:
+    """Each profile's share of its household's packets, once the total is attached."""
+    highest = F.when(_not_null([*IDENTITY_KEYS, "GW_MODEL"]), F.col("_usage_total"))
     return df.withColumn("highest_usage", highest).drop("_usage_total").withColumn(
         "packets_perc", r2(F.try_divide(F.col("sum_usage"), F.col("highest_usage")))
     )
@@ -127,14 +131,23 @@ def score_detail(history: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreCon
 
     `history` must already be limited to the window(s) wanted; with run_cols
     it carries one copy of each row per run it belongs to.
+
+    The household quantities depend on each other in three levels (band
+    utilization and usage totals, then quadrant counts, then the household
+    sum).  Each level is an aggregate joined back to the profiles, and each
+    level's input is written once to the shared checkpoint folder: the
+    history window is read once, the medians are computed once, and no
+    level recomputes the ones before it.
     """
-    profiles = client_profiles(history, run_cols)
-    profiles = profiles.where(_not_null(IDENTITY_KEYS))
-    df = score_components(profiles, run_cols, cfg)
-    df = df.select("*", *clean_labels(cfg))
-    df = usage_share(df, run_cols)
-    df = quadrant_weights(df, run_cols, cfg)
-    return household_score(df, run_cols, cfg)
+    profiles = client_profiles(history, run_cols).where(_not_null(IDENTITY_KEYS))
+    base = materialize(row_components(profiles, cfg).select("*", *clean_labels(cfg)), "score-profiles")
+    level1 = join_group_aggregates(base, [
+        ([*run_cols, *IDENTITY_KEYS, "tag"], band_utilization(base, run_cols)),
+        ([*run_cols, *IDENTITY_KEYS, "GW_MODEL"], household_usage(base, run_cols)),
+    ])
+    level1 = materialize(with_usage_share(with_client_score(level1, cfg)), "score-level1")
+    level2 = materialize(quadrant_weights(level1, run_cols, cfg), "score-level2")
+    return household_score(level2, run_cols, cfg)
 
 
 def score_report(detail: DataFrame, run_at: Column | dt.datetime | None = None) -> DataFrame:

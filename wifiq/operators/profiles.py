@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wifiq.config import DEFAULT_SCORE, TIER_LOW_MAX, TIER_MIDDLE_MAX, ScoreConfig
-from wifiq.functions.numeric import lower_median
+from wifiq.functions.numeric import lower_median_of
 from wifiq.functions.timeutil import as_utc, hour_literal
 from wifiq.schemas import PROFILE_KEYS
 
@@ -60,9 +60,14 @@ def client_profiles(history: DataFrame, run_cols: Sequence[str] = ()) -> DataFra
     rows = history.withColumn("_tc", tc_key)
     rows = rows.withColumn("_latest", F.max(order).over(Window.partitionBy(*keys)))
     is_latest = order == F.col("_latest")
+    # One list of the group's metric rows feeds all eight medians: a single
+    # collect per group instead of eight separate median buffers.  A group
+    # is one client at one gateway over one trailing window, so the list is
+    # bounded by the window's buckets, bands and rerun copies.
+    metrics = F.collect_list(F.struct(*[F.col(src).alias(name) for name, src in MEDIANS.items()]))
     out = rows.groupBy(*keys).agg(
         F.max("total_clients").alias("total_clients"),
-        *[lower_median(src).alias(name) for name, src in MEDIANS.items()],
+        metrics.alias("_metrics"),
         F.sum("packets_sent").alias("sum_usage"),
         F.sum("retransmissions").alias("sum_retransmissions"),
         F.sum("reboot").cast("bigint").alias("sum_reboot"),
@@ -72,7 +77,12 @@ def client_profiles(history: DataFrame, run_cols: Sequence[str] = ()) -> DataFra
         F.count(F.lit(1)).alias("rows"),
         *[F.min(F.when(is_latest, F.col(c))).alias(f"raw_{c}") for c in LABELS],
     )
-    return out.drop("_tc").withColumn("med_snr", F.col("med_snr").cast("int"))
+    def median_of(name: str) -> Column:
+        return lower_median_of(F.transform("_metrics", lambda r: r[name])).alias(name)
+
+    medians = [median_of(name) for name in MEDIANS]
+    out = out.select(*[c for c in out.columns if c != "_metrics"], *medians).drop("_tc")
+    return out.withColumn("med_snr", F.col("med_snr").cast("int"))
 
 
 def profile_columns() -> list[str]:

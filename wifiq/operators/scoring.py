@@ -23,7 +23,6 @@ from wifiq.config import (
     ScoreConfig,
 )
 from wifiq.functions.numeric import clamp01, lower_median, r2
-from wifiq.operators.grouping import with_group_aggregates
 from wifiq.schemas import IDENTITY_KEYS
 
 
@@ -91,14 +90,14 @@ def retransmission_and_reboot_scores(profiles: DataFrame, cfg: ScoreConfig = DEF
     return profiles.withColumn("ret_perc", ret).withColumn("norm_reboot", F.coalesce(reboot, F.lit(0.0)))
 
 
-def with_band_utilization(profiles: DataFrame, run_cols: Sequence[str] = ()) -> DataFrame:
+def band_utilization(profiles: DataFrame, run_cols: Sequence[str] = ()) -> DataFrame:
     """Median of the profiles' median utilization per gateway identity and band.
 
-    A grouped median joined back, so one very large gateway is not a single
-    window partition.
+    A grouped median (partial per task, then merged), so one very large
+    gateway is not a single window partition.
     """
-    return with_group_aggregates(
-        profiles, [*run_cols, *IDENTITY_KEYS, "tag"], [lower_median("channel_utilization").alias("band_utilization")]
+    return profiles.groupBy(*run_cols, *IDENTITY_KEYS, "tag").agg(
+        lower_median("channel_utilization").alias("band_utilization")
     )
 
 
@@ -128,11 +127,14 @@ def client_score(cfg: ScoreConfig = DEFAULT_SCORE) -> Column:
     )
 
 
-def score_components(profiles: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
-    """All component scores and the client index for every profile."""
+def row_components(profiles: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
+    """The component scores that depend on the profile alone."""
     df = signal_scores(profiles, cfg)
     df = link_rate_scores(df, cfg)
-    df = retransmission_and_reboot_scores(df, cfg)
-    df = with_band_utilization(df, run_cols)
+    return retransmission_and_reboot_scores(df, cfg)
+
+
+def with_client_score(df: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
+    """Utilization score and client index, once band_utilization is attached."""
     df = df.withColumn("norm_util", utilization_score(F.col("band_utilization"), cfg))
     return df.withColumn("WIFI_HAPPINESS_INDEX", client_score(cfg))

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -37,3 +37,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, under the checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "wifiq", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write the rows once as Parquet under the shared checkpoint folder and read them back.
+
+    Used where a plan would otherwise recompute an expensive subtree in
+    several branches (an aggregate joined back to its own input).  The
+    written table survives lost executors, cuts the lineage, and gives
+    adaptive execution real sizes for its join decisions.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from builders import band_lists, hour, report, reports_frame
 from compare import assert_same_rows, spark_rows
 from conftest import data_dir
-from wifiq.config import FlattenConfig, RunConfig
+from wifiq.config import FlattenConfig, RunConfig, ScoreConfig
 from wifiq.operators import clients as cl
 from wifiq.operators import devices as dv
+from wifiq.operators import household as hh
 from wifiq.operators import telemetry as tm
+from wifiq.operators.profiles import trailing_window
 from wifiq.plans import jobs, pipeline
 from wifiq.sources import tables as tb
 
@@ -86,3 +88,12 @@ def test_run_pipeline_equals_the_written_chain(spark):
     assert one_plan.count() > 0
     assert_same_rows(one_plan, spark_rows(written.select(*one_plan.columns)))
     assert written.select(F.max("received_hour")).first()[0] is not None
+
+
+def test_one_profile_per_mac(spark):
+    history = trailing_window(tb.client_hour_history(spark, data_dir("sf0.01")),
+                              dt.datetime(2026, 5, 2, tzinfo=dt.timezone.utc))
+    keys = ["accountSourceId", "deviceSourceId", "AccountId", "GW_MODEL", "make", "postalCode", "model", "clientMac"]
+    default = hh.score_detail(history)
+    per_mac = hh.score_detail(history, cfg=ScoreConfig(one_profile_per_mac=True))
+    assert default.select(*keys).distinct().count() == per_mac.count() < default.count()

@@ -94,6 +94,8 @@ class ScoreConfig:
     single_modulation_boundary: bool = False
     # Device type is turned into "unknown" when known (labels inverted).
     clean_labels_like_brand: bool = False
+    # One profile per MAC instead of one per reported client count.
+    one_profile_per_mac: bool = False
 
 
 @dataclass(frozen=True)

@@ -30,13 +30,3 @@ def lower_median(name: str) -> Column:
     """
     return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{name}`)")
 
-
-def lower_median_of(values: Column) -> Column:
-    """Lower median of an array column's non-NULL elements; NULL when there are none.
-
-    Element ceil(n/2) of the ascending sort, with NaN above every number, as
-    percentile_disc orders them.
-    """
-    kept = F.array_sort(F.filter(values, lambda x: x.isNotNull()))
-    n = F.size(kept)
-    return F.when(n > 0, F.element_at(kept, F.ceil(n / F.lit(2)).cast("int")))

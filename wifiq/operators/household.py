@@ -139,7 +139,7 @@ def score_detail(history: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreCon
     history window is read once, the medians are computed once, and no
     level recomputes the ones before it.
     """
-    profiles = client_profiles(history, run_cols).where(_not_null(IDENTITY_KEYS))
+    profiles = client_profiles(history, run_cols, cfg.one_profile_per_mac).where(_not_null(IDENTITY_KEYS))
     base = materialize(row_components(profiles, cfg).select("*", *clean_labels(cfg)), "score-profiles")
     level1 = join_group_aggregates(base, [
         ([*run_cols, *IDENTITY_KEYS, "tag"], band_utilization(base, run_cols)),

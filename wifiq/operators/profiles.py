@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wifiq.config import DEFAULT_SCORE, TIER_LOW_MAX, TIER_MIDDLE_MAX, ScoreConfig
-from wifiq.functions.numeric import lower_median_of
+from wifiq.functions.numeric import lower_median
 from wifiq.functions.timeutil import as_utc, hour_literal
 from wifiq.schemas import PROFILE_KEYS
 
@@ -42,9 +42,12 @@ def trailing_window(history: DataFrame, end: dt.datetime, hours: int = 24) -> Da
     return history.where((F.col("received_hour") >= lo) & (F.col("received_hour") <= hour_literal(end)))
 
 
-def client_profiles(history: DataFrame, run_cols: Sequence[str] = ()) -> DataFrame:
+def client_profiles(history: DataFrame, run_cols: Sequence[str] = (), per_mac: bool = False) -> DataFrame:
     """One row per run, gateway identity, MAC and reported client count.
 
+    With per_mac the reported client count is not a key: one row per MAC,
+    carrying the largest count.
+
     The latest row of a group (largest hour, then band, then client kind)
     supplies its labels; among tied rows each label takes its smallest value.
     The window and the aggregate share one hash partitioning on the group
@@ -55,19 +58,16 @@ def client_profiles(history: DataFrame, run_cols: Sequence[str] = ()) -> DataFra
     # form of total_clients (0.0 and -0.0 together, NaN as one value) keeps
     # a single partitioning.
     tc_key = F.when(F.col("total_clients") == 0, F.lit("0")).otherwise(F.col("total_clients").cast("string"))
+    if per_mac:
+        tc_key = F.lit("")
     keys = [*run_cols, *PROFILE_KEYS[:-1], "_tc"]
     order = F.struct("received_hour", "tag", "client_type")
     rows = history.withColumn("_tc", tc_key)
     rows = rows.withColumn("_latest", F.max(order).over(Window.partitionBy(*keys)))
     is_latest = order == F.col("_latest")
-    # One list of the group's metric rows feeds all eight medians: a single
-    # collect per group instead of eight separate median buffers.  A group
-    # is one client at one gateway over one trailing window, so the list is
-    # bounded by the window's buckets, bands and rerun copies.
-    metrics = F.collect_list(F.struct(*[F.col(src).alias(name) for name, src in MEDIANS.items()]))
     out = rows.groupBy(*keys).agg(
         F.max("total_clients").alias("total_clients"),
-        metrics.alias("_metrics"),
+        *[lower_median(src).alias(name) for name, src in MEDIANS.items()],
         F.sum("packets_sent").alias("sum_usage"),
         F.sum("retransmissions").alias("sum_retransmissions"),
         F.sum("reboot").cast("bigint").alias("sum_reboot"),
@@ -77,12 +77,7 @@ def client_profiles(history: DataFrame, run_cols: Sequence[str] = ()) -> DataFra
         F.count(F.lit(1)).alias("rows"),
         *[F.min(F.when(is_latest, F.col(c))).alias(f"raw_{c}") for c in LABELS],
     )
-    def median_of(name: str) -> Column:
-        return lower_median_of(F.transform("_metrics", lambda r: r[name])).alias(name)
-
-    medians = [median_of(name) for name in MEDIANS]
-    out = out.select(*[c for c in out.columns if c != "_metrics"], *medians).drop("_tc")
-    return out.withColumn("med_snr", F.col("med_snr").cast("int"))
+    return out.drop("_tc").withColumn("med_snr", F.col("med_snr").cast("int"))
 
 
 def profile_columns() -> list[str]:

@@ -58,6 +58,7 @@ ROUNDING_TIES = {
     "household_wifi_score": ["HOUSEHOLD_HAPPINESS_INDEX"],
     "score_run": ["HOUSEHOLD_HAPPINESS_INDEX"],
     "postal_code_score_summary": ["mean_score", "median_score"],
+    "score_drop_alerts": ["score_before", "score_after", "drop"],
 }
 
 for name in oracle_queries():

@@ -11,7 +11,7 @@ import pytest
 from compare import assert_close_by_key, assert_same_rows
 from conftest import data_dir, duck_rows
 from wifiq.plans import analytics, hourly, inventory, jobs, scores
-from wifiq.plans.oracles import oracle_queries
+from wifiq.plans.statements import sql_statements
 from wifiq.streaming import queries as streams
 
 QUERIES = {
@@ -61,18 +61,18 @@ ROUNDING_TIES = {
     "score_drop_alerts": ["score_before", "score_after", "drop"],
 }
 
-for name in oracle_queries():
+for name in sql_statements():
     for module in (hourly, scores, analytics, inventory, jobs, streams):
         if name not in QUERIES and hasattr(module, name):
             QUERIES[name] = getattr(module, name)
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(oracle_queries()))
+@pytest.mark.parametrize("name", sorted(sql_statements()))
 def test_query_matches_sql(spark, name, sf):
     assert name in QUERIES, f"no library function registered for {name}"
     result = QUERIES[name](spark, data_dir(sf))
-    expected = duck_rows(sf, oracle_queries()[name])
+    expected = duck_rows(sf, sql_statements()[name])
     assert list(expected.columns) == result.columns
     if name in ROUNDING_TIES:
         # The household sum may land on either side of a rounding tie.

@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wifiq.config import DEFAULT_SCORE, ScoreConfig
 from wifiq.functions.timeutil import as_utc, utc_date
@@ -35,6 +36,7 @@ LATENESS_HOURS = 2
 ALERT_SCHEMA = "deviceSourceId string, received_hour timestamp, total bigint, events bigint, batch_id bigint"
 PROGRESS_SCHEMA = "max_hour timestamp, batch_id bigint"
 COUNTS_SCHEMA = "received_hour timestamp, n bigint, batch_id bigint"
+STORED_ROWS = T.StructType([*CLIENT_HOUR.fields, T.StructField("batch_id", T.LongType())])
 
 
 # ---- sources ----------------------------------------------------------------------
@@ -172,6 +174,18 @@ def stream_reboot_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- de-duplication ----------------------------------------------------------------------
 
+def drop_repeated_reports(reports: DataFrame) -> DataFrame:
+    """Keep the first delivery of each distinct report, however late a repeat arrives.
+
+    The streaming state holds a SHA-256 digest of each report's full content
+    (every field, nested ones included, NULL kept apart from any value)
+    instead of the report itself, so it stays small however wide reports
+    are; the output rows are the reports unchanged.
+    """
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in reports.columns])), 256)
+    return reports.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+
+
 def stream_dedupe_reports(spark: SparkSession, root: str) -> DataFrame:
     """Drop exact repeated deliveries; count distinct and dropped reports per hour.
 
@@ -182,7 +196,7 @@ def stream_dedupe_reports(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "stream-dedupe-reports")
     deduped_path = os.path.join(folder, "reports")
     counts_path = os.path.join(folder, "raw_counts")
-    run_to_end(report_stream(spark, root).dropDuplicates(), os.path.join(folder, "dedupe"),
+    run_to_end(drop_repeated_reports(report_stream(spark, root)), os.path.join(folder, "dedupe"),
                output_mode="append", sink_path=deduped_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -242,11 +256,17 @@ def stream_trailing_household_scores(spark: SparkSession, root: str,
     hours = cfg.window_hours
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, rows_path, batch_id)
+        # Stored by hour (and batch, so a replayed batch replaces its own
+        # rows): recomputing a window reads only that window's hours.
+        (
+            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("received_hour", "batch_id").parquet(rows_path)
+        )
         span = batch.agg(F.min("received_hour"), F.max("received_hour")).first()
         if span is None or span[0] is None:
             return
-        stored = spark.read.parquet(rows_path).drop("batch_id")
+        stored = spark.read.schema(STORED_ROWS).parquet(rows_path).drop("batch_id")
         bounds = stored.agg(F.min("received_hour"), F.max("received_hour")).first()
         first = max(as_utc(span[0]), as_utc(bounds[0]))
         last = min(as_utc(span[1]) + dt.timedelta(hours=hours), as_utc(bounds[1]))

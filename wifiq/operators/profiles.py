@@ -60,9 +60,13 @@ def client_profiles(history: DataFrame, run_cols: Sequence[str] = (), per_mac: b
     tc_key = F.when(F.col("total_clients") == 0, F.lit("0")).otherwise(F.col("total_clients").cast("string"))
     if per_mac:
         tc_key = F.lit("")
-    keys = [*run_cols, *PROFILE_KEYS[:-1], "_tc"]
+    # A 64-bit hash of the keys leads them: sorting for the window and the
+    # aggregate then compares one number first instead of ten texts.  The
+    # hash is a function of the keys, so the groups are unchanged.
+    group = [*run_cols, *PROFILE_KEYS[:-1], "_tc"]
+    keys = ["_kh", *group]
     order = F.struct("received_hour", "tag", "client_type")
-    rows = history.withColumn("_tc", tc_key)
+    rows = history.withColumn("_tc", tc_key).withColumn("_kh", F.xxhash64(*group))
     rows = rows.withColumn("_latest", F.max(order).over(Window.partitionBy(*keys)))
     is_latest = order == F.col("_latest")
     out = rows.groupBy(*keys).agg(
@@ -77,7 +81,7 @@ def client_profiles(history: DataFrame, run_cols: Sequence[str] = (), per_mac: b
         F.count(F.lit(1)).alias("rows"),
         *[F.min(F.when(is_latest, F.col(c))).alias(f"raw_{c}") for c in LABELS],
     )
-    return out.drop("_tc").withColumn("med_snr", F.col("med_snr").cast("int"))
+    return out.drop("_tc", "_kh").withColumn("med_snr", F.col("med_snr").cast("int"))
 
 
 def profile_columns() -> list[str]:

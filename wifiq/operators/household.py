@@ -134,10 +134,10 @@ def score_detail(history: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreCon
 
     The household quantities depend on each other in three levels (band
     utilization and usage totals, then quadrant counts, then the household
-    sum).  Each level is an aggregate joined back to the profiles, and each
-    level's input is written once to the shared checkpoint folder: the
-    history window is read once, the medians are computed once, and no
-    level recomputes the ones before it.
+    sum).  Each level is an aggregate joined back to the profiles.  The
+    profiles and the first level are written once to the shared checkpoint
+    folder: the history window is read once, the medians are computed once,
+    and the last two levels only re-read the small first-level table.
     """
     profiles = client_profiles(history, run_cols, cfg.one_profile_per_mac).where(_not_null(IDENTITY_KEYS))
     base = materialize(row_components(profiles, cfg).select("*", *clean_labels(cfg)), "score-profiles")
@@ -146,7 +146,7 @@ def score_detail(history: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreCon
         ([*run_cols, *IDENTITY_KEYS, "GW_MODEL"], household_usage(base, run_cols)),
     ])
     level1 = materialize(with_usage_share(with_client_score(level1, cfg)), "score-level1")
-    level2 = materialize(quadrant_weights(level1, run_cols, cfg), "score-level2")
+    level2 = quadrant_weights(level1, run_cols, cfg)
     return household_score(level2, run_cols, cfg)
 
 

@@ -302,3 +302,15 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
     got = {(r.deviceSourceId, r.received_hour.hour): (r.reports, r.client_entries)
            for r in spark.read.parquet(target).collect()}
     assert got == {("G1", 10): (3, 5), (None, 9): (1, 0)}
+
+
+def test_rerunning_an_hour_replaces_it_in_every_history(spark):
+    out = tempfile.mkdtemp(prefix="wifiq-rerun-")
+    paths = jobs.hourly_run(spark, data_dir(SF), out)
+    names = ["wide_history", "devices_history", "client_hour_history", "score_history"]
+    first = {n: spark.read.parquet(paths[n]).count() for n in names}
+    jobs.hourly_run(spark, data_dir(SF), out)
+    second = {n: spark.read.parquet(paths[n]).count() for n in names}
+    assert first == second and all(v > 0 for v in first.values())
+    staged = spark.read.parquet(paths["score_staging"])
+    assert staged.select("received_hour").distinct().count() == 1

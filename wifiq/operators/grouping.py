@@ -8,6 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def hash_led(keys: Sequence[str]) -> list[Column]:
+    """Group keys led by their 64-bit hash, as the column `_kh`.
+
+    Text maxima and medians are aggregated by sorting on the group keys; a
+    leading hash makes most comparisons one number instead of several texts.
+    The hash is a function of the keys, so the groups are unchanged; drop
+    `_kh` after the aggregate.
+    """
+    return [F.xxhash64(*[F.col(k) for k in keys]).alias("_kh"), *[F.col(k) for k in keys]]
+
+
 def join_group_aggregates(df: DataFrame, groups: Sequence[tuple[Sequence[str], DataFrame]]) -> DataFrame:
     """Left-join per-group aggregate frames onto `df`, NULL key values matching NULL.
 

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from wifiq.config import DEFAULT_FLATTEN, FlattenConfig
 from wifiq.functions.text import entry_count, gateway_model, to_double, to_int
 from wifiq.functions.timeutil import as_utc, hour_literal
+from wifiq.operators.grouping import hash_led
 from wifiq.schemas import (
     BAND_LISTS,
     CLIENT_COUNTS,
@@ -215,7 +216,7 @@ def gateway_hour_facts(reports: DataFrame, cfg: FlattenConfig = DEFAULT_FLATTEN)
             reboot_weight(cfg).alias("reboot_w"),
             report_total_clients().alias("report_total"),
         )
-        .groupBy(*HOUR_KEYS)
+        .groupBy(*hash_led(HOUR_KEYS))
         .agg(
             F.count(F.lit(1)).alias("reports"),
             F.max("AccountId").alias("AccountId"),
@@ -229,6 +230,7 @@ def gateway_hour_facts(reports: DataFrame, cfg: FlattenConfig = DEFAULT_FLATTEN)
             F.sum("reboot_w").cast("bigint").alias("reboot"),
             F.max("report_total").alias("total_clients"),
         )
+        .drop("_kh")
     )
 
 
@@ -273,7 +275,7 @@ def client_hour_metrics(reports: DataFrame, cfg: FlattenConfig = DEFAULT_FLATTEN
     """De-duplicated connected-client metrics per (account, gateway, MAC, band, hour)."""
     keys = ["accountSourceId", "deviceSourceId", "clientMac", "tag", "received_hour"]
     entries = client_entries(reports, cfg=cfg)
-    return entries.groupBy(*keys).agg(*client_metric_aggregates(False, cfg)).select(
+    return entries.groupBy(*hash_led(keys)).agg(*client_metric_aggregates(False, cfg)).select(
         *keys, *SIGNAL_METRICS
     )
 
@@ -291,7 +293,7 @@ def pod_hour_rssi(reports: DataFrame, cfg: FlattenConfig = DEFAULT_FLATTEN) -> D
         "received_hour",
         F.inline(all_pod_entries()),
     )
-    pods = rows.groupBy(*keys).agg(_text_max("rssi", cfg).alias("rssi"))
+    pods = rows.groupBy(*hash_led(keys)).agg(_text_max("rssi", cfg).alias("rssi")).drop("_kh")
     if not cfg.keep_lone_2g_pods:
         pods = with_pod_rule(pods)
     return pods.select(*keys, "rssi", F.lit("pod").alias("client_type"))

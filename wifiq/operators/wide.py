@@ -25,6 +25,7 @@ from wifiq.operators.telemetry import (
     wifi_errors,
 )
 from wifiq.functions.text import entry_count
+from wifiq.operators.grouping import hash_led
 from wifiq.schemas import BAND_LISTS, GATEWAY_KEYS, POD_LISTS
 
 # Names of the wide columns for each band's lists; the 6 GHz width, packets,
@@ -90,7 +91,7 @@ def _wide_facts(reports: DataFrame) -> DataFrame:
             reboot_weight().alias("reboot_w"),
             report_total_clients().alias("report_total"),
         )
-        .groupBy(*HOUR_KEYS)
+        .groupBy(*hash_led(HOUR_KEYS))
         .agg(
             F.sum("rec1").cast("bigint").alias("WIFI_REC_1_COUNT"),
             F.sum("rec2").cast("bigint").alias("WIFI_REC_2_COUNT"),
@@ -100,6 +101,7 @@ def _wide_facts(reports: DataFrame) -> DataFrame:
             F.max("report_total").alias("Total_Clients"),
             *[F.max(c).alias(c) for c in WIDE_GATEWAY_TEXT],
         )
+        .drop("_kh")
     )
 
 
@@ -129,8 +131,9 @@ def wide_hourly(reports: DataFrame) -> DataFrame:
     macs = ["2GclientMac_split", "5GclientMac_split", "6GclientMac_split", "2GPodMac_split", "5GPodMac_split"]
     entries = (
         clients.unionByName(pods)
-        .groupBy(*GATEWAY_KEYS, *macs, "received_hour")
+        .groupBy(*hash_led([*GATEWAY_KEYS, *macs, "received_hour"]))
         .agg(*[F.max(c).alias(c) for c in ENTRY_COLUMNS if c not in macs])
+        .drop("_kh")
     )
     facts = _wide_facts(reports)
     f = facts.select(*[F.col(k).alias(f"_f_{k}") for k in HOUR_KEYS], *[c for c in facts.columns if c not in HOUR_KEYS])

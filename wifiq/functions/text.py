@@ -78,3 +78,13 @@ def gateway_model(firmware: Column | str) -> Column:
     return F.coalesce(
         F.try_element_at(lookup, F.substring(_col(firmware), 1, 6)), F.lit(UNKNOWN_FAMILY)
     )
+
+
+def row_digest(*cols: Column | str) -> Column:
+    """SHA-256 of the full content of the given columns, nested fields included.
+
+    Two rows get the same digest exactly when every field is equal (NULL
+    matching NULL), barring a SHA-256 collision.  Counting or removing
+    repeated rows by digest shuffles 32 bytes per row instead of the row.
+    """
+    return F.sha2(F.to_json(F.struct(*[_col(c) for c in cols])), 256)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wifiq.functions.text import norm_mac
+from wifiq.functions.text import norm_mac, row_digest
 from wifiq.plans.analytics import CLIENT_MAC_LISTS, listed_macs
 from wifiq.schemas import POD_LISTS
 from wifiq.sources import tables as tb
@@ -78,7 +78,7 @@ def inventory_snapshot_coverage_of(events: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.size(F.coalesce(dd, F.array()))), F.lit(0)).cast("bigint").alias("devices"),
     )
     repeats = (
-        events.groupBy("device", "deviceData", "received_date").count()
+        events.groupBy("received_date", row_digest("device", "deviceData").alias("_d")).count()
         .groupBy(F.col("received_date").alias("_date"))
         .agg(F.sum(F.col("count") - 1).alias("exact_repeats"))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wifiq.config import DEFAULT_RUN, RunConfig
-from wifiq.functions.text import DECIMAL_PATTERN
+from wifiq.functions.text import DECIMAL_PATTERN, row_digest
 from wifiq.functions.timeutil import as_utc, hour_literal, run_instant
 from wifiq.operators import clients as cl
 from wifiq.operators import devices as dv
@@ -309,7 +309,7 @@ def telemetry_read_validate_of(reports: DataFrame) -> DataFrame:
         F.count(F.when(misaligned, 1)).alias("misaligned"),
     )
     repeats = (
-        reports.groupBy("device", "RAWATTRIBUTES", "RDKBEVENTS", "received_hour").count()
+        reports.groupBy("received_hour", row_digest("device", "RAWATTRIBUTES", "RDKBEVENTS").alias("_d")).count()
         .groupBy(F.col("received_hour").alias("_hour"))
         .agg(F.sum(F.col("count") - 1).alias("exact_repeats"))
     )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wifiq.config import DEFAULT_SCORE, ScoreConfig
+from wifiq.functions.text import row_digest
 from wifiq.functions.timeutil import as_utc, utc_date
 from wifiq.operators import telemetry as tm
 from wifiq.operators.household import households, runs_of_each_row, score_detail
@@ -182,8 +183,7 @@ def drop_repeated_reports(reports: DataFrame) -> DataFrame:
     instead of the report itself, so it stays small however wide reports
     are; the output rows are the reports unchanged.
     """
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in reports.columns])), 256)
-    return reports.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+    return reports.withColumn("_digest", row_digest(*reports.columns)).dropDuplicates(["_digest"]).drop("_digest")
 
 
 def stream_dedupe_reports(spark: SparkSession, root: str) -> DataFrame:

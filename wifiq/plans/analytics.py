@@ -437,6 +437,34 @@ def tier_vs_signal_of(history: DataFrame, tiers: DataFrame) -> DataFrame:
     )
 
 
+STEERING_RSSI = -55.0
+STEERING_MIN_HOURS = 3
+
+
+def band_steering_candidates_of(history: DataFrame) -> DataFrame:
+    """Dual-band clients that sit on 2.4 GHz with a strong signal.
+
+    Per (gateway, client) over distinct history rows of connected clients:
+    hours on 2G, hours on 5G or 6G, and the lower median of the 2G RSSI.
+    A candidate has at least three 2G hours, a 2G median of -55 dBm or
+    stronger, and at least one hour on a faster band, so it can use one.
+    """
+    rows = _connected(without_rerun_copies(history)).where(F.col("deviceSourceId").isNotNull())
+    on_2g = F.col("tag") == "2G"
+    per_client = rows.withColumn("rssi_2g", F.when(on_2g, F.col("rssi"))).groupBy(
+        "deviceSourceId", "clientMac"
+    ).agg(
+        F.count_distinct(F.when(on_2g, F.col("received_hour"))).alias("hours_2g"),
+        F.count_distinct(F.when(~on_2g, F.col("received_hour"))).alias("hours_fast"),
+        lower_median("rssi_2g").alias("median_rssi_2g"),
+    )
+    return per_client.where(
+        (F.col("hours_2g") >= STEERING_MIN_HOURS)
+        & (F.col("median_rssi_2g") >= STEERING_RSSI)
+        & (F.col("hours_fast") >= 1)
+    )
+
+
 # ---- (spark, tables folder) ---------------------------------------------------
 
 def _reports(spark: SparkSession, root: str) -> DataFrame:
@@ -567,6 +595,11 @@ def tier_vs_signal(spark, root):
     return tier_vs_signal_of(_history(spark, root), tb.modem_tier_daily(spark, root))
 
 
+def band_steering_candidates(spark, root):
+    """Dual-band clients parked on 2.4 GHz with a strong signal."""
+    return band_steering_candidates_of(_history(spark, root))
+
+
 def household_usage_segments(spark, root):
     """Households clustered into usage segments (k-means on usage, band mix and signal)."""
     from wifiq.plans.segments import household_segments

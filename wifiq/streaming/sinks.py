@@ -50,11 +50,11 @@ def upsert_partitions(batch: DataFrame, target: str, keys: Sequence[str], partit
         for k in keys:
             c = old[k].eqNullSafe(batch[k])
             cond = c if cond is None else cond & c
-        merged = old.join(batch, cond, "left_anti").unionByName(batch)
-    staged = os.path.join(scratch, f"upsert-{batch_id}")
-    merged.write.mode("overwrite").parquet(staged)
+        staged = os.path.join(scratch, f"upsert-{batch_id}")
+        old.join(batch, cond, "left_anti").unionByName(batch).write.mode("overwrite").parquet(staged)
+        merged = spark.read.parquet(staged)
     (
-        spark.read.parquet(staged).select(*columns).write.mode("overwrite")
+        merged.select(*columns).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(target)
     )
 

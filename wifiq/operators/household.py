@@ -30,7 +30,8 @@ QUADRANTS = ("hh", "hl", "lh", "ll")
 DISTRIBUTION_ORDER = ("hh", "ll", "hl", "lh")
 
 
-def _not_null(cols: Sequence[str]) -> Column:
+def not_null(cols: Sequence[str]) -> Column:
+    """True when none of the named columns is NULL."""
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).isNotNull()
@@ -44,7 +45,7 @@ def household_usage(profiles: DataFrame, run_cols: Sequence[str] = ()) -> DataFr
 
 def with_usage_share(df: DataFrame) -> DataFrame:
     """Each profile's share of its household's packets, once the total is attached."""
-    highest = F.when(_not_null([*IDENTITY_KEYS, "GW_MODEL"]), F.col("_usage_total"))
+    highest = F.when(not_null([*IDENTITY_KEYS, "GW_MODEL"]), F.col("_usage_total"))
     return df.withColumn("highest_usage", highest).drop("_usage_total").withColumn(
         "packets_perc", r2(F.try_divide(F.col("sum_usage"), F.col("highest_usage")))
     )
@@ -68,7 +69,7 @@ def quadrant_weights(df: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreConf
     base = {"hh": cfg.base_hh, "hl": cfg.base_hl, "lh": cfg.base_lh, "ll": cfg.base_ll}
     usage_high = F.col("packets_perc") >= F.lit(cfg.usage_high_from)
     q = quadrant(F.col("med_maxtx") > F.lit(cfg.modulation_high_above), usage_high)
-    eligible = _not_null(HOUSEHOLD_KEYS)
+    eligible = not_null(HOUSEHOLD_KEYS)
     df = df.withColumn("quadrant", F.when(eligible, q))
     df = with_group_aggregates(
         df, [*run_cols, *GATEWAY_KEYS],
@@ -106,7 +107,7 @@ def household_score(df: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreConfi
     weight = F.when(q == "hh", F.col("w_hh")).when(q == "hl", F.col("w_hl")).when(
         q == "lh", F.col("w_lh")
     ).when(q == "ll", F.col("w_ll"))
-    eligible = _not_null(GATEWAY_KEYS)
+    eligible = not_null(GATEWAY_KEYS)
     df = df.withColumn(
         "contribution", F.when(eligible, F.col("WIFI_HAPPINESS_INDEX") / F.lit(100.0) * weight)
     )
@@ -118,7 +119,7 @@ def household_score(df: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreConfi
     ])
     total = F.round(F.col("_exact") * F.lit(100), 2).cast("double")
     clamped = F.when(total < 0, F.lit(0.0)).when(total > 100, F.lit(100.0)).otherwise(total)
-    household_ok = _not_null(HOUSEHOLD_KEYS) & (F.col("_eligible") == 1)
+    household_ok = not_null(HOUSEHOLD_KEYS) & (F.col("_eligible") == 1)
     return (
         df.withColumn("HOUSEHOLD_HAPPINESS_INDEX", clamped)
         .withColumn("household_scored", household_ok)
@@ -139,7 +140,7 @@ def score_detail(history: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreCon
     folder: the history window is read once, the medians are computed once,
     and the last two levels only re-read the small first-level table.
     """
-    profiles = client_profiles(history, run_cols, cfg.one_profile_per_mac).where(_not_null(IDENTITY_KEYS))
+    profiles = client_profiles(history, run_cols, cfg.one_profile_per_mac).where(not_null(IDENTITY_KEYS))
     base = materialize(row_components(profiles, cfg).select("*", *clean_labels(cfg)), "score-profiles")
     level1 = join_group_aggregates(base, [
         ([*run_cols, *IDENTITY_KEYS, "tag"], band_utilization(base, run_cols)),

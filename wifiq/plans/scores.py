@@ -46,7 +46,7 @@ def device_class_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def band_utilization_median(spark: SparkSession, root: str) -> DataFrame:
     """Median of client median utilization per gateway identity and band."""
-    p = profiles_at(spark, root).where(hh._not_null(IDENTITY_KEYS))
+    p = profiles_at(spark, root).where(hh.not_null(IDENTITY_KEYS))
     return p.groupBy(*IDENTITY_KEYS, "tag").agg(lower_median("channel_utilization").alias("band_utilization"))
 
 
@@ -74,13 +74,13 @@ def retransmission_and_reboot_scores(spark: SparkSession, root: str) -> DataFram
 
 def household_usage_share(spark: SparkSession, root: str) -> DataFrame:
     """Per profile, its share of its household gateway's packets."""
-    d = detail_at(spark, root).where(hh._not_null([*IDENTITY_KEYS, "GW_MODEL"]))
+    d = detail_at(spark, root).where(hh.not_null([*IDENTITY_KEYS, "GW_MODEL"]))
     return d.select(*PROFILE_KEYS, "highest_usage", "packets_perc")
 
 
 def usage_quadrant_weights(spark: SparkSession, root: str) -> DataFrame:
     """Per gateway, profiles per usage quadrant and the weight of each."""
-    d = detail_at(spark, root).where(hh._not_null(HOUSEHOLD_KEYS))
+    d = detail_at(spark, root).where(hh.not_null(HOUSEHOLD_KEYS))
     cols = ["n_hh", "n_hl", "n_lh", "n_ll", "distributor", "w_hh", "w_hl", "w_lh", "w_ll"]
     return d.select(*GATEWAY_KEYS, *cols).dropDuplicates(GATEWAY_KEYS)
 

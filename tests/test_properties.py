@@ -314,3 +314,14 @@ def test_rerunning_an_hour_replaces_it_in_every_history(spark):
     assert first == second and all(v > 0 for v in first.values())
     staged = spark.read.parquet(paths["score_staging"])
     assert staged.select("received_hour").distinct().count() == 1
+
+
+def test_reporting_gaps_count_silences_at_both_ends(spark):
+    # Made-up gateway reporting hours 5 and 6 of the span, twice in hour 5,
+    # plus a report outside the span and one without a gateway.
+    start = analytics.SPAN_START
+    rows = [report("a", "G1", start + dt.timedelta(hours=5)), report("a", "G1", start + dt.timedelta(hours=5)),
+            report("a", "G1", start + dt.timedelta(hours=6)), report("a", "G1", start - dt.timedelta(hours=1)),
+            report("a", None, start)]
+    got = analytics.reporting_gaps_of(reports_frame(spark, rows)).collect()
+    assert [(r.deviceSourceId, r.hours_reported, r.missing_hours, r.longest_gap) for r in got] == [("G1", 2, 70, 65)]

@@ -325,3 +325,16 @@ def test_reporting_gaps_count_silences_at_both_ends(spark):
             report("a", None, start)]
     got = analytics.reporting_gaps_of(reports_frame(spark, rows)).collect()
     assert [(r.deviceSourceId, r.hours_reported, r.missing_hours, r.longest_gap) for r in got] == [("G1", 2, 70, 65)]
+
+
+def test_rerun_of_needed_hours_replaces_written_hours(spark):
+    out = tempfile.mkdtemp(prefix="wifiq-rerun-needed-")
+    first = jobs.BACKFILL_FIRST
+    jobs.backfill(spark, data_dir(SF), out, first, first)
+    history_path = hourly.output_paths(out)["client_hour_history"]
+    before = spark.read.parquet(history_path).count()
+    hour_of_run = first - dt.timedelta(hours=4)
+    needed = spark.createDataFrame([("GW", hour_of_run, 1, True)],
+                                   "deviceSourceId string, received_hour timestamp, reports bigint, in_history boolean")
+    assert jobs.rerun_hours(spark, data_dir(SF), needed, out) == [first]
+    assert spark.read.parquet(history_path).count() == before > 0

@@ -120,11 +120,19 @@ def backfill(spark: SparkSession, root: str, out_root: str, first: dt.datetime =
     the result equals hour-by-hour runs.
     """
     paths = hourly.output_paths(out_root)
-    lag = dt.timedelta(hours=cfg.lag_hours)
     done = written_hours(spark, paths["score_history"])
     todo = [t for t in run_hours(first, last) if t not in done]
+    return run_many(spark, root, out_root, todo, cfg)
+
+
+def run_many(spark: SparkSession, root: str, out_root: str, todo: list[dt.datetime],
+             cfg: RunConfig = DEFAULT_RUN) -> list[dt.datetime]:
+    """Run the chain for the listed run instants in one plan per job, replacing them in history."""
+    todo = sorted(as_utc(t) for t in todo)
     if not todo:
         return []
+    paths = hourly.output_paths(out_root)
+    lag = dt.timedelta(hours=cfg.lag_hours)
     reports = tb.gateway_reports(spark, root)
     lo, hi = todo[0] - lag, todo[-1] - lag
     wanted = [hour_literal(t - lag) for t in todo]
@@ -218,12 +226,14 @@ def rerun_needed_hours(spark: SparkSession, root: str) -> DataFrame:
 
 def rerun_hours(spark: SparkSession, root: str, needed: DataFrame, out_root: str,
                 cfg: RunConfig = DEFAULT_RUN) -> list[dt.datetime]:
-    """Rerun unify for the report hours listed in `needed`, replacing them in history."""
-    hours = sorted({as_utc(r[0]) for r in needed.select("received_hour").distinct().collect()})
+    """Rerun the chain for the report hours listed in `needed`, replacing them in history.
+
+    Only the distinct hours travel to the driver; each is rerun even when
+    already written, since late reports are the reason to rerun it.
+    """
     lag = dt.timedelta(hours=cfg.lag_hours)
-    if not hours:
-        return []
-    return backfill(spark, root, out_root, hours[0] + lag, hours[-1] + lag, cfg)
+    hours = {as_utc(r[0]) for r in needed.select("received_hour").distinct().collect()}
+    return run_many(spark, root, out_root, [h + lag for h in hours], cfg)
 
 
 # ---- checks on the raw feed ------------------------------------------------------

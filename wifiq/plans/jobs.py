@@ -100,12 +100,19 @@ def run_hours(first: dt.datetime, last: dt.datetime) -> list[dt.datetime]:
     return out
 
 
-def written_hours(spark: SparkSession, history_path: str) -> set[dt.datetime]:
-    """Hours present in a history partitioned by received_hour (partition values only)."""
+def written_hours(spark: SparkSession, history_path: str, first: dt.datetime | None = None,
+                  last: dt.datetime | None = None) -> set[dt.datetime]:
+    """Hours present in a history partitioned by received_hour, optionally within first..last.
+
+    Only the partition column is read, and the bounds prune partitions, so
+    this lists directories and footers rather than data.
+    """
     if not os.path.exists(history_path):
         return set()
-    rows = spark.read.parquet(history_path).select("received_hour").distinct().collect()
-    return {as_utc(r[0]) for r in rows}
+    hours = spark.read.parquet(history_path).select("received_hour")
+    if first is not None and last is not None:
+        hours = hours.where(F.col("received_hour").between(hour_literal(first), hour_literal(last)))
+    return {as_utc(r[0]) for r in hours.distinct().collect()}
 
 
 def backfill(spark: SparkSession, root: str, out_root: str, first: dt.datetime = BACKFILL_FIRST,
@@ -120,7 +127,7 @@ def backfill(spark: SparkSession, root: str, out_root: str, first: dt.datetime =
     the result equals hour-by-hour runs.
     """
     paths = hourly.output_paths(out_root)
-    done = written_hours(spark, paths["score_history"])
+    done = written_hours(spark, paths["score_history"], first, last)
     todo = [t for t in run_hours(first, last) if t not in done]
     return run_many(spark, root, out_root, todo, cfg)
 

@@ -24,13 +24,15 @@ class NoCheckpointFolder(RuntimeError):
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up on first use in local mode."""
     root = spark.conf.get(CHECKPOINT_KEY, None)
+    master = spark.conf.get("spark.master", "")
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not master.startswith("local"):
             raise NoCheckpointFolder(f"set {CHECKPOINT_KEY} to a folder all executors share")
         root = tempfile.mkdtemp(prefix="wifiq-checkpoints-")
         spark.conf.set(CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    context = getattr(spark, "sparkContext", None)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 

@@ -338,3 +338,21 @@ def test_rerun_of_needed_hours_replaces_written_hours(spark):
                                    "deviceSourceId string, received_hour timestamp, reports bigint, in_history boolean")
     assert jobs.rerun_hours(spark, data_dir(SF), needed, out) == [first]
     assert spark.read.parquet(history_path).count() == before > 0
+
+
+def test_wide_table_lists_every_client_and_pod_once_per_band(spark):
+    from wifiq.operators.wide import WIDE_COLUMNS
+
+    run_at = dt.datetime(2026, 5, 5, 12, tzinfo=dt.timezone.utc)
+    reports = tb.gateway_reports(spark, data_dir(SF))
+    wide = hourly.flatten_job(reports, run_at)
+    assert wide.columns == WIDE_COLUMNS and len(WIDE_COLUMNS) == 69
+    window = tm.require_account(tm.run_window(reports, run_at))
+    keys = ["accountSourceId", "deviceSourceId", "received_hour"]
+    for band, column in (("2G", "2GclientMac_split"), ("5G", "5GclientMac_split"), ("6G", "6GclientMac_split")):
+        listed = wide.where(F.col(column).isNotNull()).select(*keys, F.col(column).alias("clientMac")).distinct()
+        expected = tm.client_entries(window).where(F.col("tag") == band).select(*keys, "clientMac").distinct()
+        assert_same_rows(listed, spark_rows(expected))
+    pods = wide.where(F.col("5GPodMac_split").isNotNull()).select(*keys, F.col("5GPodMac_split").alias("clientMac"))
+    expected_pods = tm.pod_hour_rssi(window).where(F.col("tag") == "5G").select(*keys, "clientMac")
+    assert_same_rows(pods.distinct(), spark_rows(expected_pods))

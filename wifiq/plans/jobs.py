@@ -28,7 +28,7 @@ from wifiq.plans.scores import runs_at
 from wifiq.schemas import BAND_LISTS, CLIENT_HOUR_COLUMNS, SCORE_COLUMNS
 from wifiq.sources import sinks
 from wifiq.sources import tables as tb
-from wifiq.sources.workdir import run_folder
+from wifiq.sources.workdir import path_exists, run_folder
 
 UTC = dt.timezone.utc
 # Default backfill: the first four run hours of 2026-05-05.
@@ -107,7 +107,7 @@ def written_hours(spark: SparkSession, history_path: str, first: dt.datetime | N
     Only the partition column is read, and the bounds prune partitions, so
     this lists directories and footers rather than data.
     """
-    if not os.path.exists(history_path):
+    if not path_exists(spark, history_path):
         return set()
     hours = spark.read.parquet(history_path).select("received_hour")
     if first is not None and last is not None:

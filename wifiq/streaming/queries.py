@@ -27,7 +27,7 @@ from wifiq.operators.household import households, runs_of_each_row, score_detail
 from wifiq.plans.analytics import CLIENT_MAC_LISTS, listed_macs
 from wifiq.schemas import CLIENT_HOUR, GATEWAY_REPORTS, HOUSEHOLD_KEYS
 from wifiq.sources.tables import table_path
-from wifiq.sources.workdir import run_folder
+from wifiq.sources.workdir import is_folder, path_exists, run_folder
 from wifiq.streaming.sinks import read_table_or_empty, upsert_partitions, write_batch_partition
 
 ERROR_ALERT_TOTAL = 100
@@ -52,7 +52,7 @@ def file_stream(spark: SparkSession, root: str, name: str, schema, max_files: in
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
 
@@ -134,7 +134,7 @@ def stream_error_alerts(spark: SparkSession, root: str) -> DataFrame:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         crossed = batch.where(F.col("total") >= ERROR_ALERT_TOTAL).select(*keys, "total", "events")
-        if os.path.exists(alerts):
+        if path_exists(spark, alerts):
             earlier = read_table_or_empty(spark, alerts, ALERT_SCHEMA).where(F.col("batch_id") != batch_id).select(*keys)
             crossed = crossed.join(earlier, keys, "left_anti")
         write_batch_partition(crossed, alerts, batch_id)
@@ -282,7 +282,7 @@ def stream_trailing_household_scores(spark: SparkSession, root: str,
         )
 
     run_to_end(history_stream(spark, root), folder, batch=handle, output_mode="append")
-    if not os.path.exists(scores_path):
+    if not path_exists(spark, scores_path):
         return spark.createDataFrame([], "run_hour timestamp").select(
             "run_hour", *[F.lit(None).cast("string").alias(k) for k in HOUSEHOLD_KEYS],
             F.lit(None).cast("double").alias("HOUSEHOLD_HAPPINESS_INDEX"),
@@ -308,7 +308,7 @@ def stream_watermark_drops(spark: SparkSession, root: str, lateness_hours: int =
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         limit = None
-        if os.path.exists(progress_path):
+        if path_exists(spark, progress_path):
             earlier = read_table_or_empty(spark, progress_path, PROGRESS_SCHEMA).where(F.col("batch_id") < batch_id)
             latest = earlier.agg(F.max("max_hour")).first()[0]
             if latest is not None:

@@ -12,14 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _exists(path: str) -> bool:
-    return os.path.exists(path)
+from wifiq.sources.workdir import path_exists, remove_own_folder
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A sink table read with a known schema; empty when nothing was written yet."""
-    if not _exists(path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -44,7 +42,7 @@ def upsert_partitions(batch: DataFrame, target: str, keys: Sequence[str], partit
     if not parts:
         return
     merged = batch
-    if _exists(target):
+    if path_exists(spark, target):
         old = spark.read.parquet(target).where(F.col(partition_by).isin(*parts)).select(*columns)
         cond = None
         for k in keys:
@@ -57,6 +55,12 @@ def upsert_partitions(batch: DataFrame, target: str, keys: Sequence[str], partit
         merged.select(*columns).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(target)
     )
+    # The batch's scratch copies were written above by this call; once the
+    # target holds the rows they are removed, so a long-running stream does
+    # not accumulate a copy of every batch.
+    for scratch_copy in (landed, os.path.join(scratch, f"upsert-{batch_id}")):
+        if path_exists(spark, scratch_copy):
+            remove_own_folder(spark, scratch_copy)
 
 
 def write_batch_partition(batch: DataFrame, target: str, batch_id: int) -> None:

@@ -185,11 +185,12 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if k == "binary" else pa.int64()) for c, k in zip(zip(*rows), kinds)], names=list(names))
 
 
-def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens, with a checksum of each piece's ids.
+def default_tokenizer() -> str:
+    """Path of word_bpe_49k.json in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
-    `tokenizer` defaults to word_bpe_49k.json in the folder that TOKENIZER_DIR names.
-    """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = pack_documents(read_table(spark, folder, "documents"), path)
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens, with a checksum of each piece's ids."""
+    pieces = pack_documents(read_table(spark, folder, "documents"), default_tokenizer())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -200,6 +200,19 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text_column: str = "te
     return rows.select("row.*", without(F.col("bytes"), F.col("found"), length).alias("result")).select("*", "result.*").drop("result")
 
 
+def texts_without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The same rows and columns, with repeated passages cut out of `text` and `n_chars` counted anew.
+
+    Characters of which a cut leaves only some bytes go too.  A text that was
+    all repeats becomes empty; texts without repeats don't change.
+    """
+    cleaned = remove_repeats(docs, length)
+    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    text = F.when(F.col("n_removed") > 0, left).otherwise(F.col("text"))
+    counted = F.when(F.col("n_removed") > 0, F.char_length(left)).otherwise(F.col("n_chars"))
+    return cleaned.withColumns({"text": text, "n_chars": counted.cast("long")}).select(docs.columns)
+
+
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What goes from each document when every repeated 400-byte string is removed."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")

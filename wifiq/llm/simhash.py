@@ -168,6 +168,20 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     return marked.join(named.join(smallest, "component").select("print", "component_id"), "print").select("doc_id", "print", "component_id")
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The documents that name their near-duplicate group, with all their columns.
+
+    Of rows that repeat both id and text one stays.  Rows without an id can't
+    name a group and all stay.
+    """
+    groups = near_duplicate_groups(docs).where("doc_id is not null")
+    named = materialize(groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows")), "kept")
+    kept = docs.join(named.select("doc_id"), "doc_id", "left_semi")
+    if not named.where("rows > 1").isEmpty():
+        kept = kept.dropDuplicates(["doc_id", "text"])
+    return kept.select(docs.columns).union(docs.where("doc_id is null"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document, three-word shingles, two bits."""
     found = near_duplicate_groups(read_table(spark, folder, "documents"))

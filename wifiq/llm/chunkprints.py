@@ -136,7 +136,7 @@ def fingerprints_with_next(docs: DataFrame) -> DataFrame:
         columns = [
             [r[1] for r in rows[:own]], [len(t) for t in texts[:own]], changed, [as_text(p) for p in prints[:own]], [as_text(p) for p in changed_prints],
             [likeness(a, b) for a, b in zip(prints, changed_prints)], [likeness(a, b) for a, b in pairwise(prints)],
-        ]
+        ]
         kinds = {"long": pa.int64(), "string": pa.string(), "double": pa.float64()}
         names = [c.split() for c in RESULT.split(", ")]
         return pa.table({n: pa.array(c, kinds[k]) for (n, k), c in zip(names, columns)})

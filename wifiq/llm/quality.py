@@ -15,7 +15,7 @@ from wifiq.sources.workdir import materialize
 STATISTICS = [
     "log_bytes", "upper", "digit", "sentence_end", "comma", "other_symbol", "non_ascii", "space", "commonest_byte",
     "mean_word", "long_words", "distinct_words", "words_ending_in_symbol", "repeated_lines", "mean_line",
-]
+]
 #: Most labelled rows that one fit reads; of more, a share is taken by hash of their id.
 FIT_ROWS = 50_000
 #: Documents that score less are rejected.  Low, so that clean documents stay.
@@ -37,7 +37,7 @@ def text_statistics(text: bytes | None) -> list[float]:
         float(np.log1p(len(text))), *(counts @ BYTE_CLASSES).tolist(), float(counts.max()),
         sum(map(len, words)) / n, sum(len(w) > 20 for w in words) / n, len(set(words)) / n, sum(w[-1] in SYMBOLS for w in words) / n,
         1 - sum(map(len, set(lines))) / max(sum(map(len, lines)), 1), len(text) / max(len(lines), 1),
-    ]
+    ]
 
 
 def statistics_of(text: Column) -> Column:

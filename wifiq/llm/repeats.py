@@ -73,7 +73,7 @@ def repeated_passages(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     # A hash that stands at one place only can't belong to a repeated string.
     keys = cut.groupBy("key").agg(
         F.sum("times").alias("places"), F.count("*").alias("runs"), F.min("span").alias("low"), F.max("span").alias("high"), F.sum("starts").alias("suffixes")
-    ).where("places > 1")
+    ).where("places > 1")
     keys = keys.select("key", (F.col("low").eqNullSafe(F.col("high")) & (F.col("runs") > 1)).alias("whole"), (F.col("suffixes") > TASK_SUFFIXES).alias("crowded"))
     candidates = materialize(cut.join(keys, "key"), "candidates")
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import compress, count, repeat
+from operator import is_
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from tokenizers import Tokenizer
 from wifiq.llm.tables import read_table
 
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 600_000
 #: Texts that wait in a task to be combined.
 WAITING = 1_024
 
@@ -40,12 +42,14 @@ class WordIds:
             self._known = {"": b""}
         words = [text.replace("\n", " ").split(" ") for text in texts]
         found = [list(map(self._known.get, w)) for w in words]
-        missing = {x for w, f in zip(words, found) if None in f for x, ids in zip(w, f) if ids is None}
-        if missing:
-            self._learn([w for w in missing if "\0" not in w])
-            for w in missing - self._known.keys():
-                self._known[w] = np.array(self._tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
-            found = [map(self._known.__getitem__, w) if None in f else f for w, f in zip(words, found)]
+        gaps = [list(compress(count(), map(is_, f, repeat(None)))) if None in f else [] for f in found]
+        missing = {w[i] for w, gap in zip(words, gaps) for i in gap}
+        self._learn([w for w in missing if "\0" not in w])
+        for w in missing - self._known.keys():
+            self._known[w] = np.array(self._tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
+        for w, f, gap in zip(words, found, gaps):
+            for i in gap:
+                f[i] = self._known[w[i]]
         return [b"".join(f) for f in found]
 
     def _learn(self, words: list[str]) -> None:

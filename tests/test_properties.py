@@ -20,6 +20,7 @@ from wifiq.operators import telemetry as tm
 from wifiq.operators.scoring import utilization_score
 from wifiq.plans import analytics, approx, graph, hourly, jobs, scores
 from wifiq.schemas import CLIENT_HOUR_COLUMNS, HOUSEHOLD_KEYS
+from wifiq.sources import sinks
 from wifiq.sources import tables as tb
 from wifiq.streaming import queries as streams
 
@@ -218,7 +219,7 @@ def test_history_dedupe_in_place_rewrites_only_copied_hours(spark):
     folder = tempfile.mkdtemp(prefix="wifiq-history-")
     path = os.path.join(folder, "history")
     history = tb.client_hour_history(spark, data_dir(SF))
-    history.write.partitionBy("received_hour").parquet(path)
+    sinks.replace_partitions(history, path, "received_hour")
     fixed_hours = jobs.dedupe_history_in_place(spark, path, folder)
     after = spark.read.parquet(path).select(*CLIENT_HOUR_COLUMNS)
     assert after.count() == history.distinct().count()

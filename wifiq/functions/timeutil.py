@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UTC = dt.timezone.utc
@@ -43,6 +43,23 @@ def hour_literal(value: dt.datetime | dt.date | str) -> Column:
     return F.timestamp_seconds(F.lit(int(as_utc(value).timestamp())))
 
 
+def instants(df: DataFrame, column: str) -> list[dt.datetime]:
+    """Distinct non-NULL values of a timestamp column as aware UTC datetimes, in order.
+
+    They travel as epoch seconds: collected timestamps would be naive times in
+    the zone of the driver's machine.
+    """
+    rows = df.where(F.col(column).isNotNull()).select(F.unix_seconds(column).alias("s")).distinct().orderBy("s").collect()
+    return [dt.datetime.fromtimestamp(r["s"], UTC) for r in rows]
+
+
+def instant_range(df: DataFrame, column: str) -> tuple[dt.datetime, dt.datetime] | None:
+    """Earliest and latest value of a timestamp column; None without any."""
+    seconds = F.unix_seconds(column)
+    lo, hi = df.agg(F.min(seconds), F.max(seconds)).first()
+    return None if lo is None else (dt.datetime.fromtimestamp(lo, UTC), dt.datetime.fromtimestamp(hi, UTC))
+
+
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp."""
     ts = F.col(ts) if isinstance(ts, str) else ts

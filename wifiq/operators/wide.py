@@ -23,7 +23,9 @@ from wifiq.operators.telemetry import (
     reboot_weight,
     report_total_clients,
     wifi_errors,
+    with_pod_rule,
 )
+from wifiq.config import DEFAULT_FLATTEN, FlattenConfig
 from wifiq.functions.text import entry_count
 from wifiq.operators.grouping import hash_led
 from wifiq.schemas import BAND_LISTS, GATEWAY_KEYS, POD_LISTS
@@ -76,7 +78,7 @@ WIDE_COLUMNS = [
 ENTRY_COLUMNS = [c for c in WIDE_COLUMNS[7:47]]
 
 
-def _wide_facts(reports: DataFrame) -> DataFrame:
+def _wide_facts(reports: DataFrame, cfg: FlattenConfig) -> DataFrame:
     errors = wifi_errors()
     return (
         reports.select(
@@ -88,7 +90,7 @@ def _wide_facts(reports: DataFrame) -> DataFrame:
             entry_count(attr("WIFI_REC_2_split")).alias("rec2"),
             F.array_max(F.transform(errors, lambda e: e["eventCode"])).alias("err_code"),
             F.array_max(F.transform(errors, lambda e: e["eventCount"])).alias("err_count"),
-            reboot_weight().alias("reboot_w"),
+            reboot_weight(cfg).alias("reboot_w"),
             report_total_clients().alias("report_total"),
         )
         .groupBy(*hash_led(HOUR_KEYS))
@@ -105,9 +107,14 @@ def _wide_facts(reports: DataFrame) -> DataFrame:
     )
 
 
-def wide_hourly(reports: DataFrame) -> DataFrame:
-    """The wide table for the given reports (already limited to accounts and hours)."""
-    client_rows = reports.select(*gateway_columns(), F.inline(all_client_entries()))
+def wide_hourly(reports: DataFrame, cfg: FlattenConfig = DEFAULT_FLATTEN) -> DataFrame:
+    """The wide table for the given reports (already limited to accounts and hours).
+
+    A report without clients keeps a row with empty entry columns, so its
+    gateway's reboots, errors and health stay in the table.  2G pods count
+    only in gateway-hours that list a 5G pod, unless cfg.keep_lone_2g_pods.
+    """
+    client_rows = reports.select(*gateway_columns(), F.inline_outer(all_client_entries(cfg=cfg)))
     cols = []
     for c in ENTRY_COLUMNS:
         found = [(b, m) for (b, m), name in WIDE_LIST_NAMES.items() if name == c]
@@ -118,6 +125,8 @@ def wide_hourly(reports: DataFrame) -> DataFrame:
             cols.append(F.lit(None).cast("string").alias(c))
     clients = client_rows.select(*GATEWAY_KEYS, "received_hour", *cols)
     pod_rows = reports.select(*gateway_columns(), F.inline(all_pod_entries()))
+    if not cfg.keep_lone_2g_pods:
+        pod_rows = with_pod_rule(pod_rows)
     pcols = []
     for c in ENTRY_COLUMNS:
         band = next((b for b, (mac, rssi) in POD_LISTS.items() if c in (mac, rssi)), None)
@@ -135,7 +144,7 @@ def wide_hourly(reports: DataFrame) -> DataFrame:
         .agg(*[F.max(c).alias(c) for c in ENTRY_COLUMNS if c not in macs])
         .drop("_kh")
     )
-    facts = _wide_facts(reports)
+    facts = _wide_facts(reports, cfg)
     f = facts.select(*[F.col(k).alias(f"_f_{k}") for k in HOUR_KEYS], *[c for c in facts.columns if c not in HOUR_KEYS])
     cond = None
     for k in HOUR_KEYS:

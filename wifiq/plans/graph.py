@@ -15,9 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wifiq.sources import tables as tb
-from wifiq.sources.workdir import checkpoint_root
-
-MAX_ROUNDS = 64
+from wifiq.sources.workdir import checkpoint_root, materialize
 
 
 def gateway_links(history: DataFrame) -> DataFrame:
@@ -36,12 +34,17 @@ def gateway_links(history: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, label) with label the smallest node of the node's component."""
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, label) with label the smallest node of the node's component.
+
+    The edges are written once, so the rounds never go back to their source;
+    rounds end when no label changes any more.
+    """
     checkpoint_root(edges.sparkSession)
+    edges = materialize(edges, "links")
     labels = edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(
             F.col("src").alias("node"), "label"
         )
@@ -55,8 +58,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         ).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def shared_device_components_of(history: DataFrame) -> DataFrame:

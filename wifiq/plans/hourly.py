@@ -180,7 +180,7 @@ def _run_date_of(ts: str, lag_hours: int):
 
 def flatten_job(reports: DataFrame, run_at: dt.datetime, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Flatten job: one run hour of reports into the wide table."""
-    return wide_hourly(tm.require_account(tm.run_window(reports, run_at, cfg.lag_hours)))
+    return wide_hourly(tm.require_account(tm.run_window(reports, run_at, cfg.lag_hours)), cfg.flatten)
 
 
 def inventory_job(events: DataFrame, run_date, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wifiq.config import DEFAULT_RUN, RunConfig
 from wifiq.functions.text import DECIMAL_PATTERN, row_digest
-from wifiq.functions.timeutil import as_utc, hour_literal, run_instant
+from wifiq.functions.timeutil import as_utc, hour_literal, instant_range, instants, run_instant
 from wifiq.operators import clients as cl
 from wifiq.operators import devices as dv
 from wifiq.operators import telemetry as tm
@@ -28,7 +28,7 @@ from wifiq.plans.scores import runs_at
 from wifiq.schemas import BAND_LISTS, CLIENT_HOUR_COLUMNS, SCORE_COLUMNS
 from wifiq.sources import sinks
 from wifiq.sources import tables as tb
-from wifiq.sources.workdir import path_exists, run_folder
+from wifiq.sources.workdir import materialize, path_exists, run_folder
 
 UTC = dt.timezone.utc
 # Default backfill: the first four run hours of 2026-05-05.
@@ -48,8 +48,8 @@ def hourly_run(spark: SparkSession, root: str, out_root: str, run_date=hourly.DE
                hour: int = hourly.DEFAULT_RUN_HOUR, cfg: RunConfig = DEFAULT_RUN) -> dict[str, str]:
     """Flatten, inventory, unify and score for one run, in that order.
 
-    Scoring reads the client-hour history given in `root` together with the
-    hours this chain has written, limited to the trailing window.
+    Scoring reads the client-hour history given in `root`, with the
+    gateway-hours that this chain has written in place of its own.
     """
     run_at = run_instant(run_date, hour)
     reports = tb.gateway_reports(spark, root)
@@ -59,13 +59,30 @@ def hourly_run(spark: SparkSession, root: str, out_root: str, run_date=hourly.DE
     hourly.run_inventory(events, run_date, out_root, cfg)
     devices = spark.read.parquet(paths["devices_staging"])
     hourly.run_unify(reports, devices, run_at, out_root, cfg)
-    history = tb.client_hour_history(spark, root).unionByName(
-        sinks.read_history(spark, paths["client_hour_history"], CLIENT_HOUR_COLUMNS)
-    )
-    hourly.run_score(history, run_at, out_root, cfg)
+    hourly.run_score(scoring_rows(spark, root, out_root, [run_at], cfg).drop("run_hour"), run_at, out_root, cfg)
     return paths
 
 
+def scoring_rows(spark: SparkSession, root: str, out_root: str, runs: list[dt.datetime],
+                 cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """The client-hour rows that each run scores, tagged with its `run_hour`.
+
+    A run at T sees what the chain has written up to T - lag, however many
+    later hours are there by now.  A gateway-hour written by the chain stands
+    in for the same gateway-hour of the given history, so none counts twice.
+    """
+    written = sinks.read_history(spark, hourly.output_paths(out_root)["client_hour_history"], CLIENT_HOUR_COLUMNS)
+    seen = F.col("received_hour") <= F.col("run_hour") - F.expr(f"INTERVAL {int(cfg.lag_hours)} HOURS")
+    keys = ["accountSourceId", "deviceSourceId", "received_hour"]
+    redone = written.select(*(F.col(k).alias(f"_{k}") for k in keys)).distinct()
+    given = runs_at(tb.client_hour_history(spark, root), runs, cfg.score.window_hours)
+    same = seen
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    own = runs_at(written, runs, cfg.score.window_hours).where(seen)
+    return given.join(redone, same, "left_anti").unionByName(own)
+
+
 def flatten_hour_wide(spark: SparkSession, root: str) -> DataFrame:
     """Flatten job for the default run: the wide staging table it wrote."""
     out = run_folder(spark, "flatten")
@@ -102,17 +119,17 @@ def run_hours(first: dt.datetime, last: dt.datetime) -> list[dt.datetime]:
 
 def written_hours(spark: SparkSession, history_path: str, first: dt.datetime | None = None,
                   last: dt.datetime | None = None) -> set[dt.datetime]:
-    """Hours present in a history partitioned by received_hour, optionally within first..last.
+    """Hours present in a history partitioned by hour, optionally within first..last.
 
-    Only the partition column is read, and the bounds prune partitions, so
-    this lists directories and footers rather than data.
+    Only the partition column is read, so this lists directories and footers
+    rather than data.
     """
     if not path_exists(spark, history_path):
         return set()
-    hours = spark.read.parquet(history_path).select("received_hour")
+    hours = spark.read.parquet(history_path).select(F.timestamp_seconds(F.col(sinks.HOUR_PARTITION) * 3600).alias("hour"))
     if first is not None and last is not None:
-        hours = hours.where(F.col("received_hour").between(hour_literal(first), hour_literal(last)))
-    return {as_utc(r[0]) for r in hours.distinct().collect()}
+        hours = hours.where(F.col("hour").between(hour_literal(first), hour_literal(last)))
+    return set(instants(hours, "hour"))
 
 
 def backfill(spark: SparkSession, root: str, out_root: str, first: dt.datetime = BACKFILL_FIRST,
@@ -123,8 +140,9 @@ def backfill(spark: SparkSession, root: str, out_root: str, first: dt.datetime =
     stopped part-way resumes at the first run not yet written.  Each job is
     one Spark job committing all its partitions at the end and replacing the
     partitions it writes, so redoing a run after a stop is harmless.  Every grouping key holds the
-    report hour and each row looks up the inventory of its own run date, so
-    the result equals hour-by-hour runs.
+    report hour, each row looks up the inventory of its own run date, and each
+    run scores only what was written by its time, so the result equals
+    hour-by-hour runs.
     """
     paths = hourly.output_paths(out_root)
     done = written_hours(spark, paths["score_history"], first, last)
@@ -138,6 +156,16 @@ def run_many(spark: SparkSession, root: str, out_root: str, todo: list[dt.dateti
     todo = sorted(as_utc(t) for t in todo)
     if not todo:
         return []
+    ingest_many(spark, root, out_root, todo, cfg)
+    detail = score_detail(scoring_rows(spark, root, out_root, todo, cfg), ["run_hour"], cfg.score)
+    scores = score_report(detail, F.col("run_hour"))
+    sinks.replace_partitions(scores, hourly.output_paths(out_root)["score_history"], "received_hour", SCORE_COLUMNS)
+    return todo
+
+
+def ingest_many(spark: SparkSession, root: str, out_root: str, todo: list[dt.datetime],
+                cfg: RunConfig = DEFAULT_RUN) -> None:
+    """Flatten, inventory and unify for the listed run instants (sorted), replacing their hours in history."""
     paths = hourly.output_paths(out_root)
     lag = dt.timedelta(hours=cfg.lag_hours)
     reports = tb.gateway_reports(spark, root)
@@ -152,18 +180,11 @@ def run_many(spark: SparkSession, root: str, out_root: str, todo: list[dt.dateti
     events = tb.cpe_device_events(spark, root).where(F.col("received_date").isin(*dates))
     devices = dv.flatten_devices(events)
     sinks.replace_partitions(devices, paths["devices_history"], "received_date")
-    sinks.replace_partitions(wide_hourly(window), paths["wide_history"], "received_hour", WIDE_COLUMNS)
+    sinks.replace_partitions(wide_hourly(window, cfg.flatten), paths["wide_history"], "received_hour", WIDE_COLUMNS)
     dimension = dv.device_dimension(spark.read.parquet(paths["devices_history"]).where(
         F.col("received_date").isin(*dates)))
     unified = cl.unify_client_hour(window, dimension, cfg.lag_hours, cfg.inventory_lag_days, cfg.flatten)
     sinks.replace_partitions(unified, paths["client_hour_history"], "received_hour", CLIENT_HOUR_COLUMNS)
-    history = tb.client_hour_history(spark, root).unionByName(
-        sinks.read_history(spark, paths["client_hour_history"], CLIENT_HOUR_COLUMNS)
-    )
-    detail = score_detail(runs_at(history, todo, cfg.score.window_hours), ["run_hour"], cfg.score)
-    scores = score_report(detail, F.col("run_hour"))
-    sinks.replace_partitions(scores, paths["score_history"], "received_hour", SCORE_COLUMNS)
-    return todo
 
 
 def backfill_hour_range(spark: SparkSession, root: str) -> DataFrame:
@@ -181,8 +202,12 @@ def without_copies(history: DataFrame) -> DataFrame:
 
 
 def history_rerun_dedupe(spark: SparkSession, root: str) -> DataFrame:
-    """The client-hour history with rerun copies removed."""
-    return without_copies(tb.client_hour_history(spark, root))
+    """Rewrite a partitioned copy of the client-hour history without rerun copies; returns its rows."""
+    folder = run_folder(spark, "history-dedupe")
+    path = os.path.join(folder, "client_hour_history")
+    sinks.replace_partitions(tb.client_hour_history(spark, root), path, "received_hour", CLIENT_HOUR_COLUMNS)
+    dedupe_history_in_place(spark, path, folder)
+    return sinks.read_history(spark, path, CLIENT_HOUR_COLUMNS)
 
 
 def dedupe_history_in_place(spark: SparkSession, history_path: str, scratch: str) -> list[dt.datetime]:
@@ -194,11 +219,7 @@ def dedupe_history_in_place(spark: SparkSession, history_path: str, scratch: str
     copies are never rewritten.
     """
     history = spark.read.parquet(history_path)
-    dup_hours = [
-        as_utc(r[0]) for r in
-        history.groupBy(*history.columns).count().where(F.col("count") > 1)
-        .select("received_hour").distinct().collect()
-    ]
+    dup_hours = instants(history.groupBy(*history.columns).count().where(F.col("count") > 1), "received_hour")
     if not dup_hours:
         return []
     fixed = without_copies(history.where(F.col("received_hour").isin(*[hour_literal(h) for h in dup_hours])))
@@ -210,11 +231,8 @@ def dedupe_history_in_place(spark: SparkSession, history_path: str, scratch: str
 
 def rerun_needed_hours_of(reports: DataFrame, history: DataFrame) -> DataFrame:
     """Gateway-hours of reports at or before the latest history hour, and whether history has them."""
-    latest = history.agg(F.max("received_hour")).first()[0]
-    if latest is None:
-        rows = reports.where(F.lit(False))
-    else:
-        rows = reports.where(F.col("received_hour") <= hour_literal(latest))
+    span = instant_range(history, "received_hour")
+    rows = reports.where(F.col("received_hour") <= hour_literal(span[1]) if span else F.lit(False))
     counts = rows.groupBy(tm.dev("deviceSourceId").alias("deviceSourceId"), "received_hour").agg(
         F.count(F.lit(1)).alias("reports")
     )
@@ -227,20 +245,41 @@ def rerun_needed_hours_of(reports: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def rerun_needed_hours(spark: SparkSession, root: str) -> DataFrame:
-    """Straggling gateway-hours at or before the latest history hour."""
-    return rerun_needed_hours_of(tb.gateway_reports(spark, root), tb.client_hour_history(spark, root))
+    """Straggling gateway-hours at or before the latest history hour, handed to a rerun of their hours."""
+    needed = materialize(rerun_needed_hours_of(tb.gateway_reports(spark, root), tb.client_hour_history(spark, root)), "needed-hours")
+    runs = runs_of_hours(needed)
+    if runs:
+        ingest_many(spark, root, run_folder(spark, "rerun"), runs)
+    return needed
+
+
+def runs_of_hours(needed: DataFrame, cfg: RunConfig = DEFAULT_RUN) -> list[dt.datetime]:
+    """Run instants that ingest the report hours listed in `needed`; only the hours reach the driver."""
+    return [h + dt.timedelta(hours=cfg.lag_hours) for h in instants(needed, "received_hour")]
 
 
 def rerun_hours(spark: SparkSession, root: str, needed: DataFrame, out_root: str,
                 cfg: RunConfig = DEFAULT_RUN) -> list[dt.datetime]:
-    """Rerun the chain for the report hours listed in `needed`, replacing them in history.
+    """Rerun the whole chain for the report hours listed in `needed`, replacing them in history.
 
-    Only the distinct hours travel to the driver; each is rerun even when
-    already written, since late reports are the reason to rerun it.
+    Each hour is rerun even when already written, since late reports are the
+    reason to rerun it.
     """
-    lag = dt.timedelta(hours=cfg.lag_hours)
-    hours = {as_utc(r[0]) for r in needed.select("received_hour").distinct().collect()}
-    return run_many(spark, root, out_root, [h + lag for h in hours], cfg)
+    return run_many(spark, root, out_root, runs_of_hours(needed, cfg), cfg)
+
+
+def scoring_run(spark: SparkSession, root: str) -> DataFrame:
+    """Scoring job for its default run: replaces the staging table, merges into history, returns the staging rows."""
+    out = run_folder(spark, "score")
+    hourly.run_score(tb.client_hour_history(spark, root), hourly.DEFAULT_SCORE_AT, out)
+    return spark.read.parquet(hourly.output_paths(out)["score_staging"]).select(*SCORE_COLUMNS)
+
+
+def inventory_run(spark: SparkSession, root: str) -> DataFrame:
+    """Inventory job for its default run date: writes staging and history, returns the staging rows."""
+    out = run_folder(spark, "inventory")
+    hourly.run_inventory(tb.cpe_device_events(spark, root), hourly.DEFAULT_RUN_DATE, out)
+    return spark.read.parquet(hourly.output_paths(out)["devices_staging"])
 
 
 # ---- checks on the raw feed ------------------------------------------------------

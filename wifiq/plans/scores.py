@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wifiq.config import DEFAULT_SCORE, ScoreConfig
 from wifiq.functions.numeric import lower_median
-from wifiq.functions.timeutil import as_utc, hour_literal
+from wifiq.functions.timeutil import as_utc, hour_literal, instant_range
 from wifiq.operators import household as hh
 from wifiq.operators import profiles as pr
 from wifiq.operators import scoring as sc
@@ -122,12 +122,11 @@ def score_detail_run(spark: SparkSession, root: str, t=DEFAULT_T, cfg: ScoreConf
 
 def runs_at(history: DataFrame, runs: Sequence[dt.datetime], hours: int = 24) -> DataFrame:
     """Tag each row with every listed run whose trailing window holds it."""
-    ts = [hour_literal(t) for t in runs]
-    lo = hour_literal(min(as_utc(t) for t in runs) - dt.timedelta(hours=hours))
-    hi = hour_literal(max(as_utc(t) for t in runs))
-    h = F.col("received_hour")
-    within = F.filter(F.array(*ts), lambda t: (h >= t - F.expr(f"INTERVAL {int(hours)} HOURS")) & (h <= t))
-    return history.where((h >= lo) & (h <= hi)).withColumn("run_hour", F.explode(within))
+    runs = sorted({as_utc(t) for t in runs})
+    tagged = hh.runs_of_each_row(history, runs[0], runs[-1], hours)
+    if runs[-1] - runs[0] == dt.timedelta(hours=len(runs) - 1):
+        return tagged
+    return tagged.where(F.col("run_hour").isin(*(hour_literal(t) for t in runs)))
 
 
 def household_scores_at(history: DataFrame, runs: Sequence[dt.datetime], cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
@@ -169,17 +168,9 @@ def postal_code_score_summary(spark: SparkSession, root: str, t=DEFAULT_T) -> Da
     )
 
 
-def history_hour_range(history: DataFrame) -> tuple[dt.datetime, dt.datetime] | None:
-    """Earliest and latest hour of a history table (one small aggregate)."""
-    row = history.agg(F.min("received_hour").alias("lo"), F.max("received_hour").alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return None
-    return as_utc(row["lo"]), as_utc(row["hi"])
-
-
 def household_score_trend_of(history: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
     """Household scores at every whole run hour of the history, each over its own window."""
-    span = history_hour_range(history)
+    span = instant_range(history, "received_hour")
     first, last = span if span is not None else (DEFAULT_T, DEFAULT_T)
     expanded = hh.runs_of_each_row(history, first, last, cfg.window_hours)
     return hh.households(hh.score_detail(expanded, ["run_hour"], cfg), ["run_hour"])

@@ -6,7 +6,9 @@ foreachBatch sink then upserts those groups into a partitioned table, so late
 rows update the hours they belong to and a restart from the checkpoint
 neither loses nor double counts rows.  The (spark, tables folder) functions
 run a stream over everything available (trigger availableNow), wait for it,
-and return the final table.
+and return the final table.  Each keeps its checkpoint and tables in `folder`:
+calling it again with the same one goes on where the last run stopped, and
+without one it starts afresh under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -21,11 +23,12 @@ from pyspark.sql import types as T
 
 from wifiq.config import DEFAULT_SCORE, ScoreConfig
 from wifiq.functions.text import row_digest
-from wifiq.functions.timeutil import as_utc, utc_date
+from wifiq.functions.timeutil import hour_literal, instant_range, utc_date
 from wifiq.operators import telemetry as tm
 from wifiq.operators.household import households, runs_of_each_row, score_detail
 from wifiq.plans.analytics import CLIENT_MAC_LISTS, listed_macs
 from wifiq.schemas import CLIENT_HOUR, GATEWAY_REPORTS, HOUSEHOLD_KEYS
+from wifiq.sources.sinks import hour_partitioned, replace_partitions
 from wifiq.sources.tables import table_path
 from wifiq.sources.workdir import is_folder, path_exists, run_folder
 from wifiq.streaming.sinks import read_table_or_empty, upsert_partitions, write_batch_partition
@@ -92,9 +95,9 @@ def gateway_hour_counts_stream(reports: DataFrame) -> DataFrame:
     ).select("deviceSourceId", F.col("window.start").alias("received_hour"), "reports", "client_entries")
 
 
-def stream_gateway_hour_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_gateway_hour_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Reports and listed clients per gateway-hour, late reports added to their own hour."""
-    folder = run_folder(spark, "stream-gateway-hour-counts")
+    folder = folder or run_folder(spark, "stream-gateway-hour-counts")
     target = os.path.join(folder, "counts")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -119,7 +122,7 @@ def error_totals_stream(reports: DataFrame) -> DataFrame:
     )
 
 
-def stream_error_alerts(spark: SparkSession, root: str) -> DataFrame:
+def stream_error_alerts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Gateway-hours whose Wi-Fi error counts reach 100, each alerted once.
 
     Totals are upserted as they grow; an alert is appended (as its batch's
@@ -127,7 +130,7 @@ def stream_error_alerts(spark: SparkSession, root: str) -> DataFrame:
     time a gateway-hour crosses the limit.  The result pairs each alert with
     the gateway-hour's final total.
     """
-    folder = run_folder(spark, "stream-error-alerts")
+    folder = folder or run_folder(spark, "stream-error-alerts")
     totals = os.path.join(folder, "totals")
     alerts = os.path.join(folder, "alerts")
     keys = ["deviceSourceId", "received_hour"]
@@ -160,9 +163,9 @@ def reboot_alerts_of(hours: DataFrame) -> DataFrame:
     ).where(F.col("reboot_hours") >= REBOOT_HOURS_MIN)
 
 
-def stream_reboot_alerts(spark: SparkSession, root: str) -> DataFrame:
+def stream_reboot_alerts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Gateways that rebooted in two or more hours of a day, from the report stream."""
-    folder = run_folder(spark, "stream-reboot-alerts")
+    folder = folder or run_folder(spark, "stream-reboot-alerts")
     target = os.path.join(folder, "reboot_hours")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -186,14 +189,14 @@ def drop_repeated_reports(reports: DataFrame) -> DataFrame:
     return reports.withColumn("_digest", row_digest(*reports.columns)).dropDuplicates(["_digest"]).drop("_digest")
 
 
-def stream_dedupe_reports(spark: SparkSession, root: str) -> DataFrame:
+def stream_dedupe_reports(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Drop exact repeated deliveries; count distinct and dropped reports per hour.
 
     The de-duplicated reports go to a file sink, whose commit log makes each
     row appear once even across restarts; raw counts per hour are upserted
     by a second query over the same stream.
     """
-    folder = run_folder(spark, "stream-dedupe-reports")
+    folder = folder or run_folder(spark, "stream-dedupe-reports")
     deduped_path = os.path.join(folder, "reports")
     counts_path = os.path.join(folder, "raw_counts")
     run_to_end(drop_repeated_reports(report_stream(spark, root)), os.path.join(folder, "dedupe"),
@@ -226,9 +229,9 @@ def client_hour_merge_stream(reports: DataFrame) -> DataFrame:
     )
 
 
-def stream_client_hour_merge(spark: SparkSession, root: str) -> DataFrame:
+def stream_client_hour_merge(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Streaming flatten that upserts each client-hour as late reports arrive."""
-    folder = run_folder(spark, "stream-client-hour-merge")
+    folder = folder or run_folder(spark, "stream-client-hour-merge")
     target = os.path.join(folder, "client_hour")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -242,7 +245,7 @@ def stream_client_hour_merge(spark: SparkSession, root: str) -> DataFrame:
 # ---- sliding household scores ------------------------------------------------------------
 
 def stream_trailing_household_scores(spark: SparkSession, root: str,
-                                     cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
+                                     cfg: ScoreConfig = DEFAULT_SCORE, folder: str | None = None) -> DataFrame:
     """Household scores of every 25-hour window sliding by an hour, updated by late rows.
 
     Each micro-batch is stored (as its own partition), and only the run
@@ -250,7 +253,7 @@ def stream_trailing_household_scores(spark: SparkSession, root: str,
     rows and replaced in the score table.  Medians need all rows of a
     window, so the stored rows, not an aggregate state, are the source.
     """
-    folder = run_folder(spark, "stream-household-scores")
+    folder = folder or run_folder(spark, "stream-household-scores")
     rows_path = os.path.join(folder, "rows")
     scores_path = os.path.join(folder, "scores")
     hours = cfg.window_hours
@@ -258,28 +261,26 @@ def stream_trailing_household_scores(spark: SparkSession, root: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Stored by hour (and batch, so a replayed batch replaces its own
         # rows): recomputing a window reads only that window's hours.
+        keyed, hour = hour_partitioned(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "received_hour")
         (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("received_hour", "batch_id").parquet(rows_path)
+            keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(hour, "batch_id").parquet(rows_path)
         )
-        span = batch.agg(F.min("received_hour"), F.max("received_hour")).first()
-        if span is None or span[0] is None:
+        every = read_table_or_empty(spark, rows_path, STORED_ROWS)
+        span = instant_range(every.where(F.col("batch_id") == batch_id), "received_hour")
+        if span is None:
             return
-        stored = spark.read.schema(STORED_ROWS).parquet(rows_path).drop("batch_id")
-        bounds = stored.agg(F.min("received_hour"), F.max("received_hour")).first()
-        first = max(as_utc(span[0]), as_utc(bounds[0]))
-        last = min(as_utc(span[1]) + dt.timedelta(hours=hours), as_utc(bounds[1]))
-        if first > last:
-            return
-        expanded = runs_of_each_row(stored, first, last, hours)
+        first, last = span[0], span[1] + dt.timedelta(hours=hours)
+        earlier = instant_range(every.where(F.col("batch_id") < batch_id), "received_hour")
+        if earlier is not None and span[1] > earlier[1]:
+            # Runs between the old latest hour and this batch still see older rows.
+            first = min(first, earlier[1] + dt.timedelta(hours=1))
+        last = min(last, max(span[1], earlier[1]) if earlier else span[1])
+        expanded = runs_of_each_row(every.drop("batch_id"), first, last, hours)
         scores = households(score_detail(expanded, ["run_hour"], cfg), ["run_hour"])
         staged = os.path.join(folder, f"scores-{batch_id}")
         scores.write.mode("overwrite").parquet(staged)
-        (
-            spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_hour").parquet(scores_path)
-        )
+        replace_partitions(spark.read.parquet(staged), scores_path, "run_hour")
 
     run_to_end(history_stream(spark, root), folder, batch=handle, output_mode="append")
     if not path_exists(spark, scores_path):
@@ -292,7 +293,8 @@ def stream_trailing_household_scores(spark: SparkSession, root: str,
 
 # ---- lateness limit ------------------------------------------------------------------------
 
-def stream_watermark_drops(spark: SparkSession, root: str, lateness_hours: int = LATENESS_HOURS) -> DataFrame:
+def stream_watermark_drops(spark: SparkSession, root: str, lateness_hours: int = LATENESS_HOURS,
+                           folder: str | None = None) -> DataFrame:
     """Hourly report counts with a lateness limit, recording the reports dropped as too late.
 
     The limit follows the usual watermark rule: a batch drops reports older
@@ -301,7 +303,7 @@ def stream_watermark_drops(spark: SparkSession, root: str, lateness_hours: int =
     up the same limit.  Returns, per report hour, the counted and dropped
     reports.
     """
-    folder = run_folder(spark, "stream-watermark-drops")
+    folder = folder or run_folder(spark, "stream-watermark-drops")
     counts_path = os.path.join(folder, "counts")
     dropped_path = os.path.join(folder, "dropped")
     progress_path = os.path.join(folder, "progress")
@@ -310,9 +312,9 @@ def stream_watermark_drops(spark: SparkSession, root: str, lateness_hours: int =
         limit = None
         if path_exists(spark, progress_path):
             earlier = read_table_or_empty(spark, progress_path, PROGRESS_SCHEMA).where(F.col("batch_id") < batch_id)
-            latest = earlier.agg(F.max("max_hour")).first()[0]
-            if latest is not None:
-                limit = F.lit(latest) - F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
+            span = instant_range(earlier, "max_hour")
+            if span is not None:
+                limit = hour_literal(span[1] - dt.timedelta(hours=lateness_hours))
         late = F.lit(False) if limit is None else F.col("received_hour") < limit
         marked = batch.withColumn("_late", late).persist()
         try:

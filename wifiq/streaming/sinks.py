@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wifiq.sources.sinks import hour_partitioned, replace_partitions
 from wifiq.sources.workdir import path_exists, remove_own_folder
 
 
@@ -19,7 +20,8 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFram
     """A sink table read with a known schema; empty when nothing was written yet."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    known = spark.createDataFrame([], schema)
+    return spark.read.schema(known.schema).parquet(path).select(*known.columns)
 
 
 def upsert_partitions(batch: DataFrame, target: str, keys: Sequence[str], partition_by: str,
@@ -29,7 +31,9 @@ def upsert_partitions(batch: DataFrame, target: str, keys: Sequence[str], partit
     Only partitions the batch touches are read and rewritten: the merged
     partitions are staged in `scratch` first (a table cannot be overwritten
     while it is being read), then swapped in by dynamic partition overwrite.
-    NULL key values match NULL.  Replaying a batch gives the same table.
+    NULL key values match NULL.  Replaying a batch gives the same table: a
+    finished staged copy left by a stop is swapped in as it is, since the stop
+    may have come after some of the old partitions were gone.
     """
     spark = batch.sparkSession
     columns = batch.columns
@@ -38,23 +42,23 @@ def upsert_partitions(batch: DataFrame, target: str, keys: Sequence[str], partit
     landed = os.path.join(scratch, f"batch-{batch_id}")
     batch.write.mode("overwrite").parquet(landed)
     batch = spark.read.parquet(landed)
-    parts = [r[0] for r in batch.select(partition_by).distinct().collect()]
+    keyed, part = hour_partitioned(batch, partition_by)
+    parts = [r[0] for r in keyed.select(part).distinct().collect()]
     if not parts:
         return
     merged = batch
-    if path_exists(spark, target):
-        old = spark.read.parquet(target).where(F.col(partition_by).isin(*parts)).select(*columns)
+    staged = os.path.join(scratch, f"upsert-{batch_id}")
+    if path_exists(spark, os.path.join(staged, "_SUCCESS")):
+        merged = spark.read.parquet(staged)
+    elif path_exists(spark, target):
+        old = spark.read.parquet(target).where(F.col(part).isin(*parts)).select(*columns)
         cond = None
         for k in keys:
             c = old[k].eqNullSafe(batch[k])
             cond = c if cond is None else cond & c
-        staged = os.path.join(scratch, f"upsert-{batch_id}")
         old.join(batch, cond, "left_anti").unionByName(batch).write.mode("overwrite").parquet(staged)
         merged = spark.read.parquet(staged)
-    (
-        merged.select(*columns).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(target)
-    )
+    replace_partitions(merged, target, partition_by, columns)
     # The batch's scratch copies were written above by this call; once the
     # target holds the rows they are removed, so a long-running stream does
     # not accumulate a copy of every batch.

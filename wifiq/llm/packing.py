@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import compress, count, repeat
@@ -18,7 +19,9 @@ from tokenizers import Tokenizer
 from wifiq.llm.tables import read_table
 
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
+#: Characters beyond Latin-1, whose small forms depend on their neighbours.
+WIDE = re.compile("[^\0-\xff]")
 #: Texts that wait in a task to be combined.
 WAITING = 1_024
 
@@ -28,11 +31,17 @@ class WordIds:
 
     Works for tokenizers that drop white space, so that a text's ids are those
     of its words in a row.  Ids are little-endian unsigned 32-bit numbers.
+    Where the tokenizer does no more than lower-case Latin-1 characters, that
+    is done here for whole texts, and such words skip its normalisation.
     """
 
     def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer, self._plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = self._plain.encode_special_tokens = True
+        normalise = self._tokenizer.normalizer.normalize_str if self._tokenizer.normalizer else str
+        self._folds = all(normalise(c) == c.lower() or c.isspace() for c in map(chr, range(256)))
+        if self._folds:
+            self._plain.normalizer = None
         self._known: dict[str, bytes] = {"": b""}
         (self._mark,) = self._tokenizer.encode("\0", add_special_tokens=False).ids
 
@@ -40,11 +49,14 @@ class WordIds:
         """Ids of each text."""
         if len(self._known) > REMEMBERED_WORDS:
             self._known = {"": b""}
+        texts = [text.lower() if self._folds and not WIDE.search(text) else text for text in texts]
         words = [text.replace("\n", " ").split(" ") for text in texts]
         found = [list(map(self._known.get, w)) for w in words]
         gaps = [list(compress(count(), map(is_, f, repeat(None)))) if None in f else [] for f in found]
         missing = {w[i] for w, gap in zip(words, gaps) for i in gap}
-        self._learn([w for w in missing if "\0" not in w])
+        plain = {w for w in missing if "\0" not in w and w == w.lower() and not WIDE.search(w)} if self._folds else set()
+        self._learn(self._plain, list(plain))
+        self._learn(self._tokenizer, [w for w in missing - plain if "\0" not in w])
         for w in missing - self._known.keys():
             self._known[w] = np.array(self._tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
         for w, f, gap in zip(words, found, gaps):
@@ -52,10 +64,10 @@ class WordIds:
                 f[i] = self._known[w[i]]
         return [b"".join(f) for f in found]
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, tokenizer: Tokenizer, words: list[str]) -> None:
         """Encode many words at once, kept apart by a character that none of them has."""
         groups = [words[i : i + 64] for i in range(0, len(words), 64)]
-        encoded = self._tokenizer.encode_batch_fast([" \0 ".join(g) for g in groups], add_special_tokens=False)
+        encoded = tokenizer.encode_batch_fast([" \0 ".join(g) for g in groups], add_special_tokens=False)
         for group, encoding in zip(groups, encoded):
             ids = np.array(encoding.ids, "<u4")
             ends = np.append(np.flatnonzero(ids == self._mark), len(ids)).tolist()
@@ -153,10 +165,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), e
     end = np.array([end_id], "<u4").tobytes()
 
     def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; threads would only hold memory
         encoder = _ENCODERS.get(tokenizer) or _ENCODERS.setdefault(tokenizer, WordIds(tokenizer))
         for batch in batches:
-            for i in range(0, len(batch), 128):
-                part = batch.slice(i, 128)
+            for i in range(0, len(batch), 512):
+                part = batch.slice(i, 512)
                 ids = encoder.encode([t or "" for t in part["text"].to_pylist()])
                 yield from zip(part["doc_id"].to_pylist(), (x + end for x in ids))
 

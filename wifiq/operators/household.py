@@ -127,11 +127,23 @@ def household_score(df: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreConfi
     )
 
 
-def score_detail(history: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
-    """Every profile with all component scores, flags, counts and weights.
+def client_detail(history: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
+    """Every profile with its component scores, client score and share of the household's usage.
 
     `history` must already be limited to the window(s) wanted; with run_cols
     it carries one copy of each row per run it belongs to.
+    """
+    profiles = client_profiles(history, run_cols, cfg.one_profile_per_mac).where(not_null(IDENTITY_KEYS))
+    base = materialize(row_components(profiles, cfg).select("*", *clean_labels(cfg)), "score-profiles")
+    level1 = join_group_aggregates(base, [
+        ([*run_cols, *IDENTITY_KEYS, "tag"], band_utilization(base, run_cols)),
+        ([*run_cols, *IDENTITY_KEYS, "GW_MODEL"], household_usage(base, run_cols)),
+    ])
+    return with_usage_share(with_client_score(level1, cfg))
+
+
+def score_detail(history: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
+    """What `client_detail` gives, with the household's flags, counts, weights and score.
 
     The household quantities depend on each other in three levels (band
     utilization and usage totals, then quadrant counts, then the household
@@ -140,13 +152,7 @@ def score_detail(history: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreCon
     folder: the history window is read once, the medians are computed once,
     and the last two levels only re-read the small first-level table.
     """
-    profiles = client_profiles(history, run_cols, cfg.one_profile_per_mac).where(not_null(IDENTITY_KEYS))
-    base = materialize(row_components(profiles, cfg).select("*", *clean_labels(cfg)), "score-profiles")
-    level1 = join_group_aggregates(base, [
-        ([*run_cols, *IDENTITY_KEYS, "tag"], band_utilization(base, run_cols)),
-        ([*run_cols, *IDENTITY_KEYS, "GW_MODEL"], household_usage(base, run_cols)),
-    ])
-    level1 = materialize(with_usage_share(with_client_score(level1, cfg)), "score-level1")
+    level1 = materialize(client_detail(history, run_cols, cfg), "score-level1")
     level2 = quadrant_weights(level1, run_cols, cfg)
     return household_score(level2, run_cols, cfg)
 

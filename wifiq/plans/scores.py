@@ -33,6 +33,10 @@ def detail_at(spark: SparkSession, root: str, t=DEFAULT_T, cfg: ScoreConfig = DE
     return hh.score_detail(_window(spark, root, t, cfg), (), cfg)
 
 
+def clients_at(spark: SparkSession, root: str, t=DEFAULT_T, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
+    return hh.client_detail(_window(spark, root, t, cfg), (), cfg)
+
+
 def client_profile_24h(spark: SparkSession, root: str) -> DataFrame:
     """Each client's trailing-window medians, sums and maxima."""
     return profiles_at(spark, root).select(*pr.profile_columns())
@@ -52,7 +56,7 @@ def band_utilization_median(spark: SparkSession, root: str) -> DataFrame:
 
 def utilization_score(spark: SparkSession, root: str) -> DataFrame:
     """Per profile, the 0-1 score of its band's utilization."""
-    return detail_at(spark, root).select(*PROFILE_KEYS, "tag", "norm_util")
+    return clients_at(spark, root).select(*PROFILE_KEYS, "tag", "norm_util")
 
 
 def client_signal_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +78,7 @@ def retransmission_and_reboot_scores(spark: SparkSession, root: str) -> DataFram
 
 def household_usage_share(spark: SparkSession, root: str) -> DataFrame:
     """Per profile, its share of its household gateway's packets."""
-    d = detail_at(spark, root).where(hh.not_null([*IDENTITY_KEYS, "GW_MODEL"]))
+    d = clients_at(spark, root).where(hh.not_null([*IDENTITY_KEYS, "GW_MODEL"]))
     return d.select(*PROFILE_KEYS, "highest_usage", "packets_perc")
 
 
@@ -87,7 +91,7 @@ def usage_quadrant_weights(spark: SparkSession, root: str) -> DataFrame:
 
 def client_wifi_score(spark: SparkSession, root: str) -> DataFrame:
     """Per profile, the weighted client Wi-Fi index."""
-    return detail_at(spark, root).select(*PROFILE_KEYS, "tag", "client_type", "WIFI_HAPPINESS_INDEX")
+    return clients_at(spark, root).select(*PROFILE_KEYS, "tag", "client_type", "WIFI_HAPPINESS_INDEX")
 
 
 def household_wifi_score(spark: SparkSession, root: str) -> DataFrame:

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from array import array
+from collections.abc import Iterator, Mapping, Sequence
+from fractions import Fraction
+from math import inf
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,56 +17,45 @@ from wifiq.llm.numbering import running_total
 from wifiq.llm.tables import read_table
 from wifiq.sources.workdir import materialize
 
-#: Slots after which the pattern of sources repeats; weights are rounded to this fraction.
-CYCLE = 1_000
 #: Bytes of text that a source delivers per slot.
 BLOCK_BYTES = 65_536
 #: Exponent on a source's share of all bytes, where no weights are given.  Below 1, large sources are damped.
 FLATTEN = 0.7
+#: Blocks whose schedule is small enough to be copied to every executor.
+COPIED_BLOCKS = 2_000_000
 
 
-def slots_per_cycle(weights: Mapping[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """Whole slots for each source that add up to `cycle`, or to the number of sources if that is more.
+def fair_schedule(weights: Sequence[float], blocks: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+    """The slot of every block, as (index of its source, block, slot) in order of slots.
 
-    Every source gets one at least; the rest goes by largest remainder.
+    Block i of a source whose exact share of all weights is w may run from
+    slot floor(i / w) and must have run by ceil((i + 1) / w).  The earliest
+    deadline among released blocks goes first.  All deadlines are then met, so
+    after any number of slots each source that still has blocks is less than
+    one block from its exact share.
     """
-    cycle = max(cycle, len(weights))
-    if any(not w > 0 for w in weights.values()):
-        raise ValueError("weights must be positive")
-    total, spare = sum(weights.values()), cycle - len(weights)
-    shares = {s: w / total * cycle for s, w in weights.items()}
-    above = {s: max(x - 1, 0) for s, x in shares.items()}
-    scale = spare / (sum(above.values()) or 1)
-    exact = {s: 1 + x * scale for s, x in above.items()}
-    slots = {s: int(x + 1e-9) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (slots[s] - exact[s], s))[: cycle - sum(slots.values())]:
-        slots[s] += 1
-    return slots
-
-
-def fair_pattern(slots: Mapping[str, int]) -> list[tuple[str, int, int]]:
-    """One cycle as (source, its block's number in the cycle, slot).
-
-    Block i of a source with n of the cycle's c slots may run from floor(i c / n)
-    and must have run by ceil((i + 1) c / n).  The earliest deadline among
-    released blocks goes first.  All deadlines are then met, so after any
-    number of slots each source is less than one block from its exact share.
-    """
-    cycle, done, ready = sum(slots.values()), [], []
-    waiting = [(0, s, 0) for s in slots]
-    heapq.heapify(waiting)
-    for slot in range(cycle):
+    if any(not 0 < w < inf for w in weights):
+        raise ValueError("weights must be positive and finite")
+    shares = [Fraction(w) for w in weights]
+    total = sum(shares)
+    pace = [(total / w).as_integer_ratio() for w in shares]  # slots per block
+    waiting, ready, slot = [(0, s, 0) for s, n in enumerate(blocks) if n], [], 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
             _, source, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-((block + 1) * -cycle // slots[source]), source, block))
+            slots, per = pace[source]
+            heapq.heappush(ready, (-((block + 1) * -slots // per), source, block))
         _, source, block = heapq.heappop(ready)
-        done.append((source, block, slot))
-        if block + 1 < slots[source]:
-            heapq.heappush(waiting, ((block + 1) * cycle // slots[source], source, block + 1))
-    return done
+        yield source, block, slot
+        slot += 1
+        if block + 1 < blocks[source]:
+            slots, per = pace[source]
+            heapq.heappush(waiting, ((block + 1) * slots // per, source, block + 1))
 
 
-def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, block_bytes: int = BLOCK_BYTES, cycle: int = CYCLE) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Give every document its slot in a stream that follows the target weights by bytes.
 
     `docs` has doc_id, source and size (bytes).  A source's documents are cut
@@ -70,24 +64,30 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     is dropped or repeated: when a source ends, its later slots stay empty.  A
     null source is a source of its own.  Weights are needed for each source
     that occurs; by default they follow the sources' sizes, damped by FLATTEN.
-    The list of sources passes through the driver, the documents don't.
+    The list of sources and three numbers per block pass through the driver,
+    the documents don't.
     """
     found = docs.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
     if not found:
         return docs.select("*", F.lit(0).cast("long").alias("block"), F.lit(0).cast("long").alias("slot"))
     chosen = {r["source"]: weights[r["source"]] if weights else max(r["size"], 1) ** FLATTEN for r in found}
-    named = {str(i): s for i, s in enumerate(sorted(chosen, key=lambda s: (s is not None, s)))}
-    slots = slots_per_cycle({i: chosen[s] for i, s in named.items()}, cycle)
-    pattern = [(named[i], block, slot, slots[i]) for i, block, slot in fair_pattern(slots)]
-    table = docs.sparkSession.createDataFrame(pattern, "_source string, _turn long, _slot long, _turns long")
-    turns = table.select(F.col("_source").alias("_of"), F.col("_turns").alias("_per_cycle")).distinct()
+    sources = sorted(chosen, key=lambda s: (s is not None, s))
+    sizes = {r["source"]: r["size"] or 0 for r in found}
+    columns = array("q"), array("q"), array("q")
+    for row in fair_schedule([chosen[s] for s in sources], [sizes[s] // block_bytes + 1 for s in sources]):
+        for column, value in zip(columns, row):
+            column.append(value)
+    spark = docs.sparkSession
+    schedule = spark.createDataFrame(pa.table({n: pa.array(np.frombuffer(c, np.int64)) for n, c in zip(("_index", "_block", "slot"), columns)}))
+    if len(columns[0]) <= COPIED_BLOCKS:
+        schedule = F.broadcast(schedule)
+    numbers = F.broadcast(spark.createDataFrame(list(enumerate(sources)), "_number long, _source string"))
 
     placed = running_total(docs, ["source"], ["doc_id", "size"], F.col("size"), "_start", sum(r["rows"] for r in found))
-    placed = placed.withColumn("block", F.floor(F.col("_start") / block_bytes)).join(F.broadcast(turns), F.col("source").eqNullSafe(F.col("_of")))
-    turn = (F.col("block") % F.col("_per_cycle")) == F.col("_turn")
-    mixed = placed.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("_source")) & turn)
-    slot = F.floor(F.col("block") / F.col("_per_cycle")) * len(pattern) + F.col("_slot")
-    return mixed.select(*docs.columns, "block", slot.alias("slot"))
+    placed = placed.select(*docs.columns, F.floor(F.col("_start") / block_bytes).alias("block"))
+    placed = placed.join(numbers, F.col("source").eqNullSafe(F.col("_source")))
+    mixed = placed.join(schedule, (F.col("_number") == F.col("_index")) & (F.col("block") == F.col("_block")))
+    return mixed.select(*(placed[c] for c in docs.columns), "block", schedule["slot"])
 
 
 def in_mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None = None) -> DataFrame:

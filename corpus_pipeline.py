@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the texts' tokens into sequences, in the order of the mix."""
-    return packing.pack_documents(docs, packing.default_tokenizer())
+    return packing.pack_documents(mixing.as_written(docs), packing.default_tokenizer())
 
 
 STAGES = [

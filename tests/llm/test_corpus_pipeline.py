@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from wifiq.llm import packing
 
 
 def test_each_stage_takes_effect(spark, scratch_dir):
@@ -35,3 +38,29 @@ def test_each_stage_takes_effect(spark, scratch_dir):
     assert ids[1] == ids[2] == ids[3] == ids[4] and set(range(20)) <= ids[1] and not ids[1] & set(range(260, 280))
     assert not any(shared in r.text for r in kept[2].collect()) and all(r.n_chars == len(r.text) for r in kept[2].collect())
     assert sorted(r.text for r in kept[3].collect()) == sorted(r.text for r in kept[2].collect())
+
+
+def test_sequences_follow_the_order_of_several_part_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(packing, "default_tokenizer", lambda: word_tokenizer(f"{scratch_dir}/words.json"))
+    docs = spark.range(0, 2000, 1, 5).select(F.col("id").alias("doc_id"), F.expr("repeat('a b ', cast(1 + id / 20 as int))").alias("text"))
+    docs.write.parquet(f"{scratch_dir}/mixed")  # later files are larger, so Spark reads them first
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pieces = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{scratch_dir}/mixed"), scratch_dir).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stretches: dict[int, set[int]] = {}
+    for p in pieces:
+        stretches.setdefault(p.sequence_id >> 40, set()).add(p.doc_id)
+    assert len(stretches) > 4
+    assert [i for _, ids in sorted(stretches.items()) for i in sorted(ids)] == list(range(2000))
+
+
+def word_tokenizer(path: str) -> str:
+    """A tokenizer file made up for the test, which knows two words."""
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "end": 1, "a": 2, "b": 3}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokenizer.save(path)
+    return path

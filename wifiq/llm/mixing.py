@@ -96,6 +96,18 @@ def in_mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None =
     return mix_sources(row, weights).orderBy("slot", "doc_id").select("row.*")
 
 
+def as_written(docs: DataFrame) -> DataFrame:
+    """The rows of Parquet files in the order in which a job wrote them.
+
+    Spark reads large files first, so a sorted table loses its order when it is
+    read.  Files are ordered by the number that the writing task put in their
+    names.  `docs` must come straight from the reader.
+    """
+    name = F.col("_metadata.file_name")
+    task = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long")
+    return docs.orderBy(task, name, "_metadata.row_index")
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Source, size, block and slot of every document in the mix of all sources."""
     docs = read_table(spark, folder, "documents")

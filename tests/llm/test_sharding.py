@@ -32,7 +32,21 @@ def test_links_hold_and_counts_are_even(spark, monkeypatch):
 def test_when_every_row_is_linked(spark):
     hubs = [i // 2 for i in range(400)]
     shard = shards_of(spark, hubs, 8)
-    assert sum(shard[i] == shard[i + 1] for i in range(0, 400, 2)) >= 150
+    assert sum(shard[i] == shard[i + 1] for i in range(0, 400, 2)) == 200
+
+
+def test_groups_up_to_a_whole_shard_stay_together(spark):
+    hubs = [0] * 50 + [1] * 45 + [2] * 30 + [3] * 30 + [4 + i // 5 for i in range(195)] + [None] * 50
+    shard = shards_of(spark, hubs, 8)
+    spread = {h: len({shard[i] for i, other in enumerate(hubs) if other == h}) for h in set(hubs) - {None}}
+    assert set(spread.values()) == {1}
+
+
+def test_only_a_group_without_a_shard_for_it_is_cut():
+    runs, cut = sharding._deal({6: 3, 2: 1}, [10, 10])
+    assert cut and runs[6][:2] == [(0, 6), (1, 6)] and sum(k for _, k in runs[6]) == 18 and sum(k for _, k in runs[2]) == 2
+    runs, cut = sharding._deal({7: 2, 3: 2}, [10, 10])
+    assert not cut and sorted(runs[3]) == [(0, 3), (1, 3)]
 
 
 def test_fewer_rows_than_shards_and_none(spark):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +27,11 @@ def propagate(members: DataFrame, shards: int, capacity: int) -> DataFrame:
     hub names.  Between two shards as many rows may move one way as the other;
     beyond that a shard takes no more than its free room.  Rounds end when the
     number of rows away from their hub's shard no longer falls.  Returns
-    row_id and shard.
+    row_id, shard, and hub, the one that the row turned to last.
     """
     total = members.count()
     # A hub that no shard could hold becomes several.
-    split = F.floor(F.col("_at") / max(capacity // 2, 1))
+    split = F.floor(F.col("_at") / max(capacity, 1))
     members = materialize(_ones(members, ["hub"], ["row_id"], "_at", total).select("row_id", F.xxhash64("hub", split).alias("hub")), "members")
     rows = materialize(members.select("row_id").distinct().withColumn("shard", F.pmod(F.xxhash64("row_id"), F.lit(shards)).cast("int")), "placed")
     away_before = None
@@ -43,7 +45,7 @@ def propagate(members: DataFrame, shards: int, capacity: int) -> DataFrame:
         flows = {(r["shard"], r["to"]): r["n"] for r in moves.groupBy("shard", "to").agg(F.count("*").alias("n")).collect()}
         away = sum(flows.values())
         if away == 0 or away_before is not None and away >= away_before:
-            return rows
+            return rows.join(wish, "row_id").select("row_id", "shard", "wish.hub")
         away_before = away
         sizes = {r["shard"]: r["n"] for r in rows.groupBy("shard").agg(F.count("*").alias("n")).collect()}
         quotas = _quotas(flows, sizes, capacity)
@@ -63,19 +65,78 @@ def _quotas(flows: dict[tuple[int, int], int], sizes: dict[int, int], capacity:
     return {(a, b): swapped[a, b] + (n if arriving[b] <= room[b] else n * room[b] // arriving[b]) for (a, b), n in left.items()}
 
 
+def settle(rows: DataFrame, size: list[int], total: int) -> DataFrame:
+    """Give every hub that is still in several shards one shard with room for all of it.
+
+    `rows` has a distinct row_id, its hub and shard; `size` is what each shard
+    holds.  Hubs that are together stay where they are.  If the others don't
+    all fit beside them, or a shard holds too much, all hubs are dealt anew,
+    the largest first.  Only a hub for which no shard has room left is cut.
+    Returns row_id and shard.
+    """
+    counts = rows.groupBy("hub", "shard").agg(F.count("*").alias("n"))
+    hubs = materialize(counts.groupBy("hub").agg(F.sum("n").alias("n"), F.first("shard").alias("home"), (F.count("*") == 1).alias("together")), "hubs")
+    kept = {r["home"]: r["n"] for r in hubs.where("together").groupBy("home").agg(F.sum("n").alias("n")).collect()}
+    room = [n - kept.get(s, 0) for s, n in enumerate(size)]
+    loose = hubs.where("not together")
+    runs, cut = _deal(_hubs_by_size(loose), room) if min(room) >= 0 else ({}, True)
+    if cut:
+        loose = hubs
+        runs, _ = _deal(_hubs_by_size(loose), size)
+    if not runs:
+        return rows.select("row_id", "shard")
+    table = [(n, list(accumulate(k for _, k in found)), [s for s, _ in found]) for n, found in runs.items()]
+    places = rows.sparkSession.createDataFrame(table, "n long, ends array<long>, shards array<int>")
+    turns = _ones(loose.select("hub", "n"), ["n"], ["hub"], "turn", total).join(F.broadcast(places), "n")
+    moved = _ones(rows.join(loose.select("hub"), "hub", "left_semi").select("row_id", "hub"), ["hub"], ["row_id"], "_at", total).join(turns, "hub")
+    moved = moved.withColumn("_place", F.col("turn") * F.col("n") + F.col("_at"))
+    moved = moved.select("row_id", F.expr("element_at(shards, size(filter(ends, e -> e <= _place)) + 1)").alias("shard"))
+    return rows.join(loose.select("hub"), "hub", "left_anti").select("row_id", "shard").union(moved)
+
+
+def _hubs_by_size(hubs: DataFrame) -> dict[int, int]:
+    return {r["n"]: r["hubs"] for r in hubs.groupBy("n").agg(F.count("*").alias("hubs")).collect()}
+
+
+def _deal(hubs: dict[int, int], room: list[int]) -> tuple[dict[int, list[tuple[int, int]]], bool]:
+    """For the hubs of each size in a row: which shard takes how many of their rows, in turn; and whether any hub is cut."""
+    room, runs, cut = list(room), {}, False
+    for n, count in sorted(hubs.items(), reverse=True):
+        free = sum(r for r in room if r >= n)
+        given = [min(r // n, count * r // free) if r >= n else 0 for r in room]
+        room = [r - g * n for r, g in zip(room, given)]
+        left = count - sum(given)
+        while left and max(room) >= n:
+            shard = room.index(max(room))
+            given[shard] += 1
+            room[shard] -= n
+            left -= 1
+        runs[n] = [(shard, g * n) for shard, g in enumerate(given) if g]
+        for _ in range(left):
+            cut, rest = True, n
+            while rest:
+                shard = room.index(max(room))
+                part = min(rest, room[shard])
+                if part < 1:
+                    raise ValueError("more linked rows than the shards hold")
+                runs[n].append((shard, part))
+                room[shard] -= part
+                rest -= part
+    return runs, cut
+
+
 def even_shards(rows: DataFrame, links: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Shards of equal row counts (at most one apart) that keep linked rows together.
 
     `rows` has a distinct row_id and any other columns; `links` has row_id and
-    hub.  Linked rows are placed by propagation, all others fill the shards
-    up.  Adds `shard` (from 0) and `slot`, which numbers a shard's rows from 0
+    hub.  Linked rows are placed by propagation and then settled, all others
+    fill the shards up.  Adds `shard` (from 0) and `slot`, which numbers a shard's rows from 0
     without gaps.
     """
     total = rows.count()
     size = [total // shards + (s < total % shards) for s in range(shards)]
-    placed = _ones(propagate(links.select("row_id", "hub"), shards, total // shards), ["shard"], ["row_id"], "slot", total)
-    fits = F.col("slot") < _pick(F.col("shard"), size)
-    placed = materialize(placed.where(fits), "linked")
+    linked = materialize(propagate(links.select("row_id", "hub"), shards, size[0]), "followed")
+    placed = materialize(_ones(settle(linked, size, total), ["shard"], ["row_id"], "slot", total), "linked")
     taken = {r["shard"]: r["n"] for r in placed.groupBy("shard").agg(F.count("*").alias("n")).collect()}
     taken_list = [taken.get(s, 0) for s in range(shards)]
     room_before = [sum(size[:s]) - sum(taken_list[:s]) for s in range(shards)]

@@ -51,6 +51,15 @@ def test_equals_a_plain_search(spark, monkeypatch):
         assert [got[i] for i in range(len(texts))] == plain(texts)
 
 
+def test_only_characters_at_a_cut_are_trimmed(spark):
+    shared = "0123456789" * 6
+    # Made up for the test: texts with replacement characters of their own.  The bytes of é and è begin alike, and so do ê and ë.
+    texts = [f"one \ufffd mark é{shared}ê", f"two \ufffd\ufffd marks è{shared}ë"]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in repeats.texts_without_repeats(docs, LENGTH).collect()}
+    assert got == {0: ("one \ufffd mark é", 12), 1: ("two \ufffd\ufffd marks è", 14)}
+
+
 def test_table_without_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.remove_repeats(docs).collect() == []

@@ -163,8 +163,11 @@ KEPT = "kept binary, n_removed long, n_spans long"
 _KEPT_TYPE = pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
 
 
-def without(data: Column, found: Column, length: int) -> Column:
-    """Column of (kept, n_removed, n_spans): the bytes that no repeated string covers."""
+def without(data: Column, found: Column, length: int, whole_characters: bool = False) -> Column:
+    """Column of (kept, n_removed, n_spans): the bytes that no repeated string covers.
+
+    With `whole_characters`, a UTF-8 character of which any byte goes is removed entirely.
+    """
 
     @F.arrow_udf(KEPT)
     def of_batch(texts: pa.Array, places: pa.Array) -> pa.Array:
@@ -176,28 +179,32 @@ def without(data: Column, found: Column, length: int) -> Column:
             change = np.zeros(len(text) + 1, np.int64)
             np.add.at(change, [x["a"] for x in ranges], 1)
             np.add.at(change, [x["b"] - 1 + length for x in ranges], -1)
-            gone = np.cumsum(change)[:-1] > 0
-            rows.append({"kept": np.frombuffer(text, np.uint8)[~gone].tobytes(), "n_removed": int(gone.sum()), "n_spans": len(runs(gone))})
+            gone, content = np.cumsum(change)[:-1] > 0, np.frombuffer(text, np.uint8)
+            if whole_characters:
+                character = np.cumsum(content & 0xC0 != 0x80)
+                gone = np.bincount(character, gone)[character] > 0
+            rows.append({"kept": content[~gone].tobytes(), "n_removed": int(gone.sum()), "n_spans": len(runs(gone))})
         return pa.array(rows, _KEPT_TYPE)
 
     return of_batch(data, found)
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, text_column: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, text_column: str = "text", whole_characters: bool = False) -> DataFrame:
     """Every row with what is left of its text once repeated strings of `length` bytes are gone.
 
     Texts are UTF-8 bytes, null counts as empty, and no string crosses the end
     of a text.  A byte goes if a string of `length` bytes that covers it also
     starts anywhere else in the table, in the same text too.  Overlaps count,
     and every occurrence goes.  Adds `kept` (binary), `n_removed` and
-    `n_spans` (removed runs).  Rows with equal texts have equal results.
+    `n_spans` (removed runs).  Rows with equal texts have equal results.  With
+    `whole_characters`, characters of which a cut leaves only some bytes go too.
     """
     data = F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
     identity = F.unhex(F.md5(data))
     texts = docs.select(identity.alias("text_id"), data.alias("bytes")).where(F.length("bytes") >= length)
     found = repeated_passages(texts, length)
     rows = docs.select(F.struct("*").alias("row"), data.alias("bytes"), identity.alias("text_id")).join(found, "text_id", "left")
-    return rows.select("row.*", without(F.col("bytes"), F.col("found"), length).alias("result")).select("*", "result.*").drop("result")
+    return rows.select("row.*", without(F.col("bytes"), F.col("found"), length, whole_characters).alias("result")).select("*", "result.*").drop("result")
 
 
 def texts_without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -206,8 +213,8 @@ def texts_without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Characters of which a cut leaves only some bytes go too.  A text that was
     all repeats becomes empty; texts without repeats don't change.
     """
-    cleaned = remove_repeats(docs, length)
-    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    cleaned = remove_repeats(docs, length, whole_characters=True)
+    left = F.col("kept").cast("string")
     text = F.when(F.col("n_removed") > 0, left).otherwise(F.col("text"))
     counted = F.when(F.col("n_removed") > 0, F.char_length(left)).otherwise(F.col("n_chars"))
     return cleaned.withColumns({"text": text, "n_chars": counted.cast("long")}).select(docs.columns)

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import random
+from bisect import bisect_right
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from wifiq.llm import chunkprints as c
 
@@ -45,6 +49,18 @@ def test_every_document_meets_the_next(spark, monkeypatch):
         assert found[i].fingerprint == c.as_text(a) and found[i].near_next == c.likeness(a, b)
 
 
+def test_rows_with_one_id_or_none_spread_over_ranges(spark, monkeypatch):
+    monkeypatch.setattr(c, "GROUP_ROWS", 20)
+    rows = [(None, f"text {i}") for i in range(200)] + [(5, "copy")] * 200 + [(i, f"own {i}") for i in range(10, 210)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = c.fingerprints_with_next(docs)
+    assert sorted((r.doc_id or 0, r.n_chars) for r in found.collect()) == sorted((i or 0, len(t)) for i, t in rows)
+    order = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("id"), F.xxhash64(F.monotonically_increasing_id()).alias("turn"))
+    bounds = c._range_bounds(order)
+    ranges = Counter(bisect_right(bounds, (r.id, r.turn)) for r in order.collect())
+    assert max(ranges.values()) <= 60
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string"
     assert c.fingerprints_with_next(spark.createDataFrame([], schema)).collect() == []

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -102,33 +104,54 @@ RESULT = "doc_id long, n_chars long, edited_text string, fingerprint string, edi
 GROUP_ROWS = 2_000
 
 
+def _range_bounds(rows: DataFrame) -> list[tuple[int, int]]:
+    """Where ranges of about GROUP_ROWS rows begin, in the order of (id, turn)."""
+    parts = rows.count() // GROUP_ROWS + 1
+    if parts == 1:
+        return []
+    found = Counter(rows.agg(F.percentile_approx("id", [i / parts for i in range(1, parts)], 10 * parts)).first()[0])
+    bounds = [(i, -1) for i in found]
+    often = {i: n for i, n in found.items() if n > 1}  # ids that fill ranges of their own
+    if often:
+        most = max(often.values())
+        shares = [i / (most + 1) for i in range(1, most + 1)]
+        inside = rows.where(F.col("id").isin(list(often))).groupBy("id").agg(F.percentile_approx("turn", shares, 10 * parts).alias("turns"))
+        for r in inside.collect():
+            n = often[r["id"]]
+            bounds += [(r["id"], r["turns"][i * most // (n + 1)]) for i in range(1, n + 1)]
+    return sorted(set(bounds))
+
+
 def fingerprints_with_next(docs: DataFrame) -> DataFrame:
     """Fingerprint each text, an edited form of it, and compare both with it and with the next text.
 
     `docs` has doc_id and text; null counts as empty.  The next document is
     the one that follows by doc_id, after the last the first; nulls come first
-    and rows with one doc_id follow by text.  The edited text ends with the
-    beginning of the next one in place of its own last half.  Documents are
-    dealt into ranges of doc_id, each with a copy of the row that follows it.
+    and rows with one doc_id follow by a hash of their texts.  The edited text
+    ends with the beginning of the next one in place of its own last half.
+    Documents are dealt into ranges of this order, each with a copy of the row
+    that follows it.  Rows with one doc_id, or none, spread over as many ranges
+    as they fill.
     """
-    ids = docs.select(F.col("doc_id").cast("double").alias("id"))
-    parts = ids.count() // GROUP_ROWS + 1
-    bounds = np.unique(ids.approxQuantile("id", [i / parts for i in range(1, parts)], 0.1 / parts)) if parts > 1 else np.zeros(0)
+    # The low bits tell copies of one text apart, so that they can be spread too.
+    turn = F.xxhash64("text").bitwiseAND(2**32 - 1) * 2**31 + F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(2**31))
+    ordered = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-(2**63))).alias("id"), turn.alias("turn"))
+    bounds = _range_bounds(ordered.select("id", "turn"))
 
     @F.arrow_udf("int")
-    def part_of(values: pa.Array) -> pa.Array:
-        known = np.array([-np.inf if v is None else v for v in values.to_pylist()], float)
-        return pa.array(np.searchsorted(bounds, known, side="right"), pa.int32())
+    def part_of(ids: pa.Array, turns: pa.Array) -> pa.Array:
+        return pa.array([bisect_right(bounds, row) for row in zip(ids.to_pylist(), turns.to_pylist())], pa.int32())
 
-    placed = docs.select("doc_id", "text", part_of(F.col("doc_id")).alias("part"))
-    firsts = placed.groupBy("part").agg(F.min(F.coalesce("doc_id", F.lit(-(2**63)))).alias("first")).orderBy("part").collect()
-    before = [(r["first"], firsts[i - 1]["part"]) for i, r in enumerate(firsts)]
-    leads = docs.sparkSession.createDataFrame(before, "first long, before int")
-    ahead = placed.join(F.broadcast(leads), F.coalesce("doc_id", F.lit(-(2**63))) == F.col("first"))
-    both = placed.withColumn("ahead", F.lit(False)).union(ahead.select("doc_id", "text", "before", F.lit(True)))
+    placed = ordered.withColumn("part", part_of("id", "turn"))
+    firsts = placed.groupBy("part").agg(F.min(F.struct("id", "turn")).alias("first")).orderBy("part").collect()
+    before = [(*r["first"], firsts[i - 1]["part"]) for i, r in enumerate(firsts)]
+    leads = docs.sparkSession.createDataFrame(before, "first_id long, first_turn long, before int")
+    ahead = placed.join(F.broadcast(leads), (F.col("id") == F.col("first_id")) & (F.col("turn") == F.col("first_turn")))
+    both = placed.withColumn("ahead", F.lit(False)).union(ahead.select("doc_id", "text", "id", "turn", "before", F.lit(True)))
 
     def compare(table: pa.Table) -> pa.Table:
-        rows = sorted(zip(table["ahead"].to_pylist(), table["doc_id"].to_pylist(), table["text"].to_pylist()), key=lambda r: (r[0], r[1] is not None, r[1] or 0, r[2] or ""))
+        table = table.sort_by([(c, "ascending") for c in ("ahead", "id", "turn")])
+        rows = list(zip(*(table[c].to_pylist() for c in ("ahead", "doc_id", "text"))))
         own = sum(not r[0] for r in rows)
         texts = [r[2] or "" for r in rows[: own + 1]]
         changed = [edited(a, b) for a, b in pairwise(texts)]

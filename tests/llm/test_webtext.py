@@ -21,6 +21,21 @@ def test_article_without_its_surroundings():
     assert webtext.candidate_blocks("<article><p>cut of") == (["cut of"], True) == webtext.candidate_blocks("<article><p>cut of<foot")
 
 
+def test_wrappers_that_look_like_boilerplate_keep_their_text():
+    story = "<p>A long story about the sea and the wind.</p><p>It goes on for a while.</p>"
+    blocks = ["A long story about the sea and the wind.", "It goes on for a while."]
+    for start, end in (("<form id=aspnetForm>", "</form>"), ("<div class='has-sidebar'>", "</div>"), ("<div class='elementor-widget'><div class=widget-body>", "</div></div>")):
+        for page in (f"{start}<article>{story}</article>{end}", f"<article>{start}{story}{end}</article>", f"{start}{story}{end}"):
+            around = f"<body><nav><a href=x>Home</a></nav>{page}<div class=sidebar><p>Other news</p></div>"
+            assert webtext.candidate_blocks(around)[0] == blocks
+    inner = f"<form><nav>Menu</nav><article>{story}<div class=ad>Buy</div></article><div class=comments><article class=comment>{story * 3}</article></div></form>"
+    assert webtext.candidate_blocks(inner)[0] == blocks
+    remarks = f"<article>{story}<section id=comments>{story * 3}</section></article><div id=comments><article class=comment-body>{story * 3}</article></div>"
+    assert webtext.candidate_blocks(remarks)[0] == blocks
+    several = "".join(f"<div class=widget><article>{story}</article></div>" for _ in range(3))
+    assert webtext.candidate_blocks(several)[0] == blocks * 3
+
+
 def test_repeated_runs_go_and_unique_ones_stay(spark, monkeypatch):
     monkeypatch.setattr(webtext, "GROUP_PAGES", 40)
     rng = random.Random(8)

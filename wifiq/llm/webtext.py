@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -24,48 +24,96 @@ BLOCKS = set(
     "address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead title tr ul".split()
 )
-#: Elements that never hold article text.
-SKIPPED = set("aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea".split())
+#: Elements whose content is never text to read.
+SKIPPED = set("button canvas head iframe noscript object script select style svg template textarea".split())
+#: Elements that hold boilerplate, unless the page's text is inside.
+ASIDE = set("aside dialog footer form menu nav".split())
 #: Parts of class names and ids that mark boilerplate.
 MARKS = set(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer login masthead menu "
     "modal nav navbar navigation newsletter notice notification pager pagination popup promo recommended related respond search share sharing "
     "sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Names of elements with readers' comments.
+REMARKS = re.compile(r"\b(comments?|disqus|respond)\b")
 ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 
+@dataclass(eq=False)
+class Part:
+    """An element that looks like boilerplate (`suspect`) or is an article or main element; `remarks` if it is named after comments."""
+
+    suspect: bool
+    remarks: bool
+    around: tuple[Part, ...]
+    size: int = 0
+
+
 class PageBlocks(HTMLParser):
     """Splits a page into text blocks in page order.
 
     Each block is [text, scope, share of text in links]; scope is 2 inside an
     article element, 1 inside a main element and 0 elsewhere.  Blocks inside
-    boilerplate elements are left out.
+    boilerplate elements are left out.  What looks like boilerplate is a mere
+    wrapper if it holds an article or main element, or most of the text.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, float]] = []
-        self._open: list[tuple[str, bool]] = []
-        self._text: list[str] = []
-        self._linked = self._skipping = self._links = 0
+        self._found: list[tuple[list[tuple[str, bool, tuple[Part, ...]]], int]] = []
+        self._open: list[tuple[str, bool, tuple[Part, ...]]] = []
+        self._text: list[tuple[str, bool, tuple[Part, ...]]] = []
+        self._parts: list[Part] = []
+        self._skipping = self._links = 0
         self.feed(re.sub(r"<[a-zA-Z/!?][^>]*$", "", html))
         self.close()
         self._end_block()
+        wrappers = self._wrappers()
+        self.blocks: list[tuple[str, int, float]] = []
+        for pieces, scope in self._found:
+            kept = [(data, linked) for data, linked, within in pieces if not any(p.suspect and p not in wrappers for p in within)]
+            text = " ".join("".join(data for data, _ in kept).split())
+            if text:
+                self.blocks.append((text, scope, sum(len(data) for data, linked in kept if linked) / len(text)))
+
+    def _wrappers(self) -> set[Part]:
+        """Suspects around the articles, and those with most of an article's text, or of the page's where it has no article.
+
+        Text under comments doesn't count for the article around them, and
+        articles much shorter than the longest don't make a wrapper.
+        """
+        if not any(p.suspect for p in self._parts):
+            return set()
+        bodies = [p for p in self._parts if not p.suspect]
+        bodies = [p for p in bodies if not any(q.remarks for q in p.around)] or bodies
+        total = 0
+        for pieces, _ in self._found:
+            for data, linked, within in pieces:
+                size = 0 if linked else len(data.strip())
+                total += size
+                for part in reversed(within):
+                    part.size += size
+                    if part.remarks and bodies:
+                        break
+        if not bodies:
+            return {p for p in self._parts if 2 * p.size > total}
+        longest = max(p.size for p in bodies)
+        bodies = [p for p in bodies if 2 * p.size >= longest]
+        around = {q for p in bodies for q in p.around if q.suspect}
+        return around | {p for p in self._parts if p.suspect and not p.remarks and any(q in bodies and 2 * p.size > q.size for q in p.around)}
 
     def _scope(self) -> int:
-        names = {name for name, _ in self._open}
+        names = {name for name, _, _ in self._open}
         return 2 if "article" in names else int("main" in names)
 
     def _end_block(self) -> None:
-        text = " ".join("".join(self._text).split())
-        if text:
-            self.blocks.append((text, self._scope(), self._linked / len(text)))
-        self._text, self._linked = [], 0
+        if self._text:
+            self._found.append((self._text, self._scope()))
+        self._text = []
 
     def _is_boilerplate(self, tag: str, attributes: dict[str, str | None]) -> bool:
-        if tag in SKIPPED or tag == "header" and not self._scope():
+        if tag in ASIDE or tag == "header" and not self._scope():
             return True
         if tag in ("html", "body"):
             return False
@@ -81,13 +129,19 @@ class PageBlocks(HTMLParser):
             if self._open and self._open[-1][0] == "p":
                 self.handle_endtag("p")
         elif tag == "br":
-            self._text.append(" ")
+            self.handle_data(" ")
         self._links += tag == "a"
         if tag in VOID:
             return
-        skip = self._is_boilerplate(tag, dict(attrs))
-        if skip or tag in BLOCKS:
-            self._open.append((tag, skip))
+        skip = tag in SKIPPED
+        suspect = not skip and self._is_boilerplate(tag, dict(attrs))
+        within = self._open[-1][2] if self._open else ()
+        if not self._skipping and (suspect or tag in ("article", "main")):
+            names = f"{dict(attrs).get('class') or ''} {dict(attrs).get('id') or ''}".lower()
+            self._parts.append(Part(suspect, suspect and bool(REMARKS.search(names)), within))
+            within += (self._parts[-1],)
+        if skip or suspect or tag in BLOCKS:
+            self._open.append((tag, skip, within))
             self._skipping += skip
 
     def handle_endtag(self, tag: str) -> None:
@@ -95,17 +149,16 @@ class PageBlocks(HTMLParser):
             self._end_block()
         if tag == "a":
             self._links = max(self._links - 1, 0)
-        if any(name == tag for name, _ in self._open):
+        if any(name == tag for name, _, _ in self._open):
             while self._open:
-                name, skip = self._open.pop()
+                name, skip, _ = self._open.pop()
                 self._skipping -= skip
                 if name == tag:
                     break
 
     def handle_data(self, data: str) -> None:
         if not self._skipping:
-            self._text.append(data)
-            self._linked += len(data) * bool(self._links)
+            self._text.append((data, bool(self._links), self._open[-1][2] if self._open else ()))
 
 
 def candidate_blocks(html: str | None) -> tuple[list[str], bool]:

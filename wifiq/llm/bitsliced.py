@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,8 +12,8 @@ from pyspark.sql import functions as F
 from wifiq.llm.tables import read_table
 from wifiq.sources.workdir import materialize
 
-#: Vectors in one index block, and queries that a task runs against it.
-BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 256
+#: Vectors in one index block, and queries that a task holds at a time.
+BLOCK_VECTORS, BATCH_QUERIES = 16_384, 1_024
 
 Slices = list[np.ndarray]  # bitmaps of one number per row, least significant bit first
 
@@ -110,38 +112,65 @@ def quantised(embedding: Column, scale: int = 256) -> Column:
     return F.when(~broken, numbers)
 
 
+FOUND = "row long, query_id long, vec_id long, score long"
+
+
+def search_blocks(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The k best rows of each block for each of its queries.
+
+    The rows come sorted by block, and in a block its vectors before its
+    queries.  So a block is indexed once, and queries pass by without being
+    held, however many there are.
+    """
+    block, held, index = None, [], None
+    for batch in batches:
+        keys = np.stack([batch[c].to_numpy() for c in ("v", "width", "asking")])
+        edges = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1).tolist(), len(batch)]
+        for start, end in zip(edges, edges[1:]):
+            if end == start:
+                continue
+            part, (v, width, asking) = batch.slice(start, end - start), keys[:, start].tolist()
+            if (v, width) != block:
+                block, held, index = (v, width), [], None
+            if not asking:
+                held.append(part)
+                continue
+            if index is None:
+                stored = pa.Table.from_batches(held)
+                index = BitSlicedIndex(_matrix(stored["x"].combine_chunks(), width))
+                place, ids, held = {r: i for i, r in enumerate(stored["row"].to_pylist())}, stored["vec_id"].to_pylist(), []
+            for first in range(0, len(part), BATCH_QUERIES):
+                some, found = part.slice(first, BATCH_QUERIES), []
+                for row, query_id, query in zip(some["row"].to_pylist(), some["vec_id"].to_pylist(), _matrix(some["x"], width)):
+                    best = index.top(query, k, place.get(row))
+                    scored = sorted(zip((-(index.vectors[best] @ query)).tolist(), ((ids[i] is None, ids[i] or 0) for i in best)))
+                    found += [(row, query_id, None if none else i, -score) for score, (none, i) in scored[:k]]
+                yield pa.RecordBatch.from_pydict({n: pa.array(c, pa.int64()) for n, c in zip(("row", "query_id", "vec_id", "score"), zip(*found) if found else [[]] * 4)})
+
+
+def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+    return vectors.flatten().to_numpy().astype(np.int64).reshape(len(vectors), width)
+
+
 def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """The k highest integer inner products of every query row with all other rows.
 
     `vectors` has vec_id and embedding.  Vectors without usable components
     take no part, and vectors are compared with those of their own length.
     Returns query_id, rank (from 1), vec_id and score; ties go to the smaller
-    vec_id.  Vectors and queries are dealt into blocks, each block of queries
-    meets each block of vectors in one task, and only k rows per pair go on.
+    vec_id.  Vectors are dealt into blocks and each is sent to one task, which
+    indexes it; queries go to all blocks, and only k rows per pair come back.
     """
     usable = vectors.select("vec_id", quantised(F.col("embedding")).alias("x"), is_query.alias("asks")).where("x is not null")
-    rows = materialize(usable.withColumn("row", F.monotonically_increasing_id()), "vectors")
-    n, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
-    vector_blocks, query_blocks = n // BLOCK_VECTORS + 1, asking // BLOCK_QUERIES + 1
-    vector_block, query_block = (F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int") for blocks in (vector_blocks, query_blocks))
-    columns = ["row", "vec_id", "x", F.size("x").alias("width")]
-    stored = rows.select(*columns, vector_block.alias("v"), F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("q"))
-    asked = rows.where("asks").select(*columns, query_block.alias("q"), F.explode(F.sequence(F.lit(0), F.lit(vector_blocks - 1))).alias("v"))
-
-    def search(block: pa.Table, queries: pa.Table) -> pa.Table:
-        found = []
-        if len(block) and len(queries):
-            width = block["width"][0].as_py()
-            vectors, asking = (t["x"].combine_chunks().flatten().to_numpy().reshape(len(t), width) for t in (block, queries))
-            index, place, ids = BitSlicedIndex(vectors), {r: i for i, r in enumerate(block["row"].to_pylist())}, block["vec_id"].to_pylist()
-            for row, query_id, query in zip(queries["row"].to_pylist(), queries["vec_id"].to_pylist(), asking):
-                best = index.top(query, k, place.get(row))
-                scored = sorted(zip((-(vectors[best] @ query)).tolist(), ((ids[i] is None, ids[i] or 0) for i in best)))
-                found += [(row, query_id, None if none else i, -score) for score, (none, i) in scored[:k]]
-        return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("row", "query_id", "vec_id", "score"), zip(*found) if found else [[]] * 4)})
-
-    keys = ["v", "q", "width"]
-    best = stored.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(search, "row long, query_id long, vec_id long, score long")
+    rows = materialize(usable.withColumns({"row": F.monotonically_increasing_id(), "width": F.size("x")}), "vectors")
+    n, largest = rows.agg(F.count("*"), F.max(F.array_max(F.transform("x", F.abs)))).first()
+    blocks = n // BLOCK_VECTORS + 1
+    x = F.col("x").cast("array<smallint>" if (largest or 0) < 1 << 15 else "array<bigint>").alias("x")
+    stored = rows.select(F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int").alias("v"), "width", F.lit(0).alias("asking"), "row", "vec_id", x)
+    asked = rows.where("asks").select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("v"), "width", F.lit(1).alias("asking"), "row", "vec_id", x)
+    # Half as many tasks again as blocks, as some get none.
+    dealt = stored.union(asked).repartition(blocks + blocks // 2 + 1, "v", "width").sortWithinPartitions("v", "width", "asking")
+    best = dealt.mapInArrow(lambda batches: search_blocks(batches, k), FOUND)
     order = Window.partitionBy("row").orderBy(F.desc("score"), F.asc_nulls_last("vec_id"))
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -25,7 +25,6 @@ def made_up_texts() -> list[str | None]:
 def test_words_have_the_ids_that_whole_texts_have(monkeypatch):
     monkeypatch.setattr(packing, "REMEMBERED_WORDS", 200)
     plain, encoder = Tokenizer.from_file(TOKENIZER), packing.WordIds(TOKENIZER)
-    plain.encode_special_tokens = True
     texts = [t or "" for t in made_up_texts()]
     for text in texts:
         assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids

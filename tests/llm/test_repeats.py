@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from wifiq.llm import repeats
 
@@ -47,7 +48,7 @@ def test_equals_a_plain_search(spark, monkeypatch):
     for task_suffixes, batch in ((150_000, 500), (300, 50)):  # the second sends crowded hashes the other way
         monkeypatch.setattr(repeats, "TASK_SUFFIXES", task_suffixes)
         monkeypatch.setattr(repeats, "BATCH_SUFFIXES", batch)
-        got = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(docs, LENGTH).collect()}
+        got = {r.row.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(docs, LENGTH).collect()}
         assert [got[i] for i in range(len(texts))] == plain(texts)
 
 
@@ -56,6 +57,8 @@ def test_only_characters_at_a_cut_are_trimmed(spark):
     # Made up for the test: texts with replacement characters of their own.  The bytes of é and è begin alike, and so do ê and ë.
     texts = [f"one \ufffd mark é{shared}ê", f"two \ufffd\ufffd marks è{shared}ë"]
     docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    docs = docs.withColumns({c: F.lit(7) for c in ("kept", "result", "n_removed", "found", "bytes", "row", "text_id")})
+    assert repeats.texts_without_repeats(docs, LENGTH).columns == docs.columns
     got = {r.doc_id: (r.text, r.n_chars) for r in repeats.texts_without_repeats(docs, LENGTH).collect()}
     assert got == {0: ("one \ufffd mark é", 12), 1: ("two \ufffd\ufffd marks è", 14)}
 

@@ -6,22 +6,26 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import compress, count, repeat
-from operator import is_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wifiq.llm.tables import read_table
+from wifiq.llm.words import portions
 
 #: Words whose ids a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
+#: Bytes of text that are encoded together.
+TOGETHER = 4 << 20
 #: Characters beyond Latin-1, whose small forms depend on their neighbours.
 WIDE = re.compile("[^\0-\xff]")
+#: Stands between words that are encoded together.
+MARK = "\0"
 #: Texts that wait in a task to be combined.
 WAITING = 1_024
 
@@ -32,42 +36,60 @@ class WordIds:
     Works for tokenizers that drop white space, so that a text's ids are those
     of its words in a row.  Ids are little-endian unsigned 32-bit numbers.
     Where the tokenizer does no more than lower-case Latin-1 characters, that
-    is done here for whole texts, and such words skip its normalisation.
+    is done here for whole texts, and their words skip its normalisation.
+    Where it parts words from the symbols behind them, so does the split into
+    words.  Texts that hold a special token or the mark are encoded whole.
     """
 
     def __init__(self, path: str):
         self._tokenizer, self._plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = self._plain.encode_special_tokens = True
+        self._special = [MARK, *(t.content for t in self._tokenizer.get_added_tokens_decoder().values())]
         normalise = self._tokenizer.normalizer.normalize_str if self._tokenizer.normalizer else str
         self._folds = all(normalise(c) == c.lower() or c.isspace() for c in map(chr, range(256)))
         if self._folds:
             self._plain.normalizer = None
+        self._parts = self._ids("a") + self._ids("!.") == self._ids("a!.")
         self._known: dict[str, bytes] = {"": b""}
-        (self._mark,) = self._tokenizer.encode("\0", add_special_tokens=False).ids
+        (self._mark,) = self._tokenizer.encode(MARK, add_special_tokens=False).ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text."""
+        found, plain, other = [b""] * len(texts), [], []
+        for i, text in enumerate(texts):
+            if any(t in text for t in self._special):
+                found[i] = self._ids(text)
+            else:
+                (plain if self._folds and not WIDE.search(text) else other).append(i)
+        for numbers, tokenizer, fold in ((plain, self._plain, str.lower), (other, self._tokenizer, str)):
+            for i, ids in zip(numbers, self._by_word([fold(texts[i]).replace("\n", " ") for i in numbers], tokenizer)):
+                found[i] = ids
+        return found
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _by_word(self, texts: list[str], tokenizer: Tokenizer) -> Iterator[bytes]:
+        column = pa.array(texts, pa.large_string())
+        if self._parts:
+            column = pc.replace_substring_regex(column, r"([a-z])([!-/:-@\[-`{-~])", r"\1 \2")
+        lists = pc.split_pattern(column, " ")
+        coded = lists.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
         if len(self._known) > REMEMBERED_WORDS:
             self._known = {"": b""}
-        texts = [text.lower() if self._folds and not WIDE.search(text) else text for text in texts]
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        found = [list(map(self._known.get, w)) for w in words]
-        gaps = [list(compress(count(), map(is_, f, repeat(None)))) if None in f else [] for f in found]
-        missing = {w[i] for w, gap in zip(words, gaps) for i in gap}
-        plain = {w for w in missing if "\0" not in w and w == w.lower() and not WIDE.search(w)} if self._folds else set()
-        self._learn(self._plain, list(plain))
-        self._learn(self._tokenizer, [w for w in missing - plain if "\0" not in w])
-        for w in missing - self._known.keys():
-            self._known[w] = np.array(self._tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
-        for w, f, gap in zip(words, found, gaps):
-            for i in gap:
-                f[i] = self._known[w[i]]
-        return [b"".join(f) for f in found]
+        self._learn(tokenizer, [w for w in words if w not in self._known])
+        if not words:
+            return iter([b""] * len(texts))
+        # Taking the ids of all words in a row puts those of each text side by side.
+        ids = pa.array(list(map(self._known.__getitem__, words)), pa.large_binary()).take(coded.indices)
+        _, places, data = ids.buffers()
+        ends, raw = np.frombuffer(places, np.int64)[lists.offsets.to_numpy()].tolist(), memoryview(data or b"")
+        return (raw[a:b].tobytes() for a, b in zip(ends, ends[1:]))
 
     def _learn(self, tokenizer: Tokenizer, words: list[str]) -> None:
         """Encode many words at once, kept apart by a character that none of them has."""
         groups = [words[i : i + 64] for i in range(0, len(words), 64)]
-        encoded = tokenizer.encode_batch_fast([" \0 ".join(g) for g in groups], add_special_tokens=False)
+        encoded = tokenizer.encode_batch_fast([f" {MARK} ".join(g) for g in groups], add_special_tokens=False)
         for group, encoding in zip(groups, encoded):
             ids = np.array(encoding.ids, "<u4")
             ends = np.append(np.flatnonzero(ids == self._mark), len(ids)).tolist()
@@ -167,11 +189,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), e
     def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; threads would only hold memory
         encoder = _ENCODERS.get(tokenizer) or _ENCODERS.setdefault(tokenizer, WordIds(tokenizer))
-        for batch in batches:
-            for i in range(0, len(batch), 512):
-                part = batch.slice(i, 512)
-                ids = encoder.encode([t or "" for t in part["text"].to_pylist()])
-                yield from zip(part["doc_id"].to_pylist(), (x + end for x in ids))
+        for part in portions(batches, "text", TOGETHER):
+            ids = encoder.encode([t or "" for t in part["text"].to_pylist()])
+            yield from zip(part["doc_id"].to_pylist(), (x + end for x in ids))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, sequence_id = Packer(limits, cut=True), TaskContext.get().partitionId() << 40

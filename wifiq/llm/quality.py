@@ -45,7 +45,7 @@ def statistics_of(text: Column) -> Column:
 
     @F.arrow_udf("array<double>")
     def of_batch(texts: pa.Array) -> pa.Array:
-        return pa.array([text_statistics(t) for t in texts.to_pylist()], pa.list_(pa.float64()))
+        return pa.array([text_statistics(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
     return of_batch(text.cast("binary"))
 
@@ -107,16 +107,19 @@ def fit_trees(x: np.ndarray, y: np.ndarray, trees: int = 80, depth: int = 4, rat
     return model
 
 
-def fit_quality(statistics: DataFrame, labels: DataFrame, max_rows: int = FIT_ROWS) -> BoostedTrees:
-    """Fit on rows of `statistics` (doc_id, statistics) whose doc_id `labels` marks with quality 0 or 1.
+def marked_documents(labels: DataFrame, max_rows: int = FIT_ROWS) -> DataFrame:
+    """Ids with quality 0 or 1, about `max_rows` at most; every marked document is as likely to be among them.
 
-    A document with several labels counts by their mean.  At most about
-    `max_rows` labelled rows are used; every labelled row is as likely to be.
+    A document with several labels counts by their mean.
     """
     marked = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg((F.avg("quality") >= 0.5).cast("int").alias("quality"))
     share = min(1.0, max_rows / max(marked.count(), 1))
-    chosen = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = statistics.join(chosen, "doc_id").select("doc_id", "statistics", "quality").orderBy("doc_id", "statistics").toPandas()
+    return marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+
+
+def fit_quality(statistics: DataFrame, marked: DataFrame) -> BoostedTrees:
+    """Fit on the rows of `statistics` (doc_id, statistics) that `marked` (doc_id, quality) tells the quality of."""
+    rows = statistics.join(marked, "doc_id").select("doc_id", "statistics", "quality").orderBy("doc_id", "statistics").toPandas()
     x = np.array(rows["statistics"].tolist(), float).reshape(-1, len(STATISTICS))
     return fit_trees(x, rows["quality"].to_numpy(float))
 
@@ -144,15 +147,17 @@ def quality_scores(docs: DataFrame, labels: DataFrame, keep_at: float = KEEP_AT)
     statistics of zero.  Without usable labels every document scores 0.5.
     """
     measured = materialize(docs.select("doc_id", held_out(5).alias("held_out"), statistics_of(F.col("text")).alias("statistics")), "statistics")
-    model = fit_quality(measured.where("not held_out"), labels)
+    model = fit_quality(measured.where("not held_out"), marked_documents(labels))
     scored = measured.select("doc_id", "held_out", score_with(model, F.col("statistics")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= keep_at).cast("int"))
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, keep_at: float = KEEP_AT) -> DataFrame:
     """The documents that the classifier doesn't reject, with all their columns."""
-    train = docs.where(~held_out(5)).join(labels.where("quality in (0, 1)").select("doc_id").distinct(), "doc_id", "left_semi")
-    model = fit_quality(materialize(train.select("doc_id", statistics_of(F.col("text")).alias("statistics")), "statistics"), labels)
+    marked = marked_documents(labels)
+    # At most about FIT_ROWS ids, so they go to the texts and not the texts to them.
+    train = docs.where(~held_out(5)).join(F.broadcast(marked.select("doc_id")), "doc_id", "left_semi")
+    model = fit_quality(materialize(train.select("doc_id", statistics_of(F.col("text")).alias("statistics")), "statistics"), marked)
     return docs.where(score_with(model, statistics_of(F.col("text"))) >= keep_at)
 
 

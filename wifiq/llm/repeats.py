@@ -172,7 +172,7 @@ def without(data: Column, found: Column, length: int, whole_characters: bool = F
     @F.arrow_udf(KEPT)
     def of_batch(texts: pa.Array, places: pa.Array) -> pa.Array:
         rows = []
-        for text, ranges in zip(texts.to_pylist(), places.to_pylist()):
+        for text, ranges in ((t.as_py(), p.as_py()) for t, p in zip(texts, places)):
             if not ranges:
                 rows.append({"kept": text, "n_removed": 0, "n_spans": 0})
                 continue
@@ -190,7 +190,7 @@ def without(data: Column, found: Column, length: int, whole_characters: bool = F
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, text_column: str = "text", whole_characters: bool = False) -> DataFrame:
-    """Every row with what is left of its text once repeated strings of `length` bytes are gone.
+    """Every row, as the struct `row`, with what is left of its text once repeated strings of `length` bytes are gone.
 
     Texts are UTF-8 bytes, null counts as empty, and no string crosses the end
     of a text.  A byte goes if a string of `length` bytes that covers it also
@@ -204,7 +204,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text_column: str = "te
     texts = docs.select(identity.alias("text_id"), data.alias("bytes")).where(F.length("bytes") >= length)
     found = repeated_passages(texts, length)
     rows = docs.select(F.struct("*").alias("row"), data.alias("bytes"), identity.alias("text_id")).join(found, "text_id", "left")
-    return rows.select("row.*", without(F.col("bytes"), F.col("found"), length, whole_characters).alias("result")).select("*", "result.*").drop("result")
+    return rows.select("row", without(F.col("bytes"), F.col("found"), length, whole_characters).alias("result")).select("row", "result.*")
 
 
 def texts_without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -215,13 +215,12 @@ def texts_without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     cleaned = remove_repeats(docs, length, whole_characters=True)
     left = F.col("kept").cast("string")
-    text = F.when(F.col("n_removed") > 0, left).otherwise(F.col("text"))
-    counted = F.when(F.col("n_removed") > 0, F.char_length(left)).otherwise(F.col("n_chars"))
-    return cleaned.withColumns({"text": text, "n_chars": counted.cast("long")}).select(docs.columns)
+    new = {"text": left, "n_chars": F.char_length(left).cast("long")}
+    return cleaned.select(*(F.when(F.col("n_removed") > 0, new[c]).otherwise(F.col("row")[c]).alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What goes from each document when every repeated 400-byte string is removed."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     cleaned = remove_repeats(docs)
-    return cleaned.select("doc_id", (F.length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cleaned.select("row.doc_id", (F.length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -13,6 +13,10 @@ from wifiq.llm.tables import read_table
 from wifiq.sources.workdir import materialize
 
 
+#: Bytes of a repeated string that is cut out: no passage of over 50 words is shorter.
+PASSAGE_BYTES = 250
+
+
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop what the quality classifier, fitted on the labels table, rejects."""
     return quality.keep_good_documents(docs, read_table(spark, folder, "labels"))
@@ -24,8 +28,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur more than once out of all texts."""
-    return repeats.texts_without_repeats(docs)
+    """Cut passages of PASSAGE_BYTES or more that occur more than once out of all texts."""
+    return repeats.texts_without_repeats(docs, PASSAGE_BYTES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

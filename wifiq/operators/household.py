@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wifiq.config import DEFAULT_SCORE, ScoreConfig
 from wifiq.functions.numeric import r2
 from wifiq.functions.timeutil import hour_literal
-from wifiq.operators.grouping import join_group_aggregates, with_group_aggregates
+from wifiq.operators.grouping import join_group_aggregates
 from wifiq.operators.profiles import clean_labels, client_profiles, trailing_window
 from wifiq.operators.scoring import band_utilization, row_components, with_client_score
 from wifiq.schemas import GATEWAY_KEYS, HOUSEHOLD_KEYS, IDENTITY_KEYS, SCORE_COLUMNS
@@ -60,20 +60,22 @@ def quadrant(modulation_high: Column, usage_high: Column) -> Column:
     )
 
 
-def quadrant_weights(df: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
-    """Per gateway: profiles per quadrant and the weight each of them carries.
+def with_quadrant(df: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
+    """Add the modulation and usage quadrant under which a profile is counted."""
+    usage_high = F.col("packets_perc") >= F.lit(cfg.usage_high_from)
+    q = quadrant(F.col("med_maxtx") > F.lit(cfg.modulation_high_above), usage_high)
+    return df.withColumn("quadrant", F.when(not_null(HOUSEHOLD_KEYS), q))
+
+
+def gateway_weights(df: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
+    """One row per gateway: profiles per quadrant and the weight each of them carries.
 
     Empty quadrants give their base weight to the occupied ones in equal
     parts; each quadrant's weight is then shared among its profiles.
     """
     base = {"hh": cfg.base_hh, "hl": cfg.base_hl, "lh": cfg.base_lh, "ll": cfg.base_ll}
-    usage_high = F.col("packets_perc") >= F.lit(cfg.usage_high_from)
-    q = quadrant(F.col("med_maxtx") > F.lit(cfg.modulation_high_above), usage_high)
-    eligible = not_null(HOUSEHOLD_KEYS)
-    df = df.withColumn("quadrant", F.when(eligible, q))
-    df = with_group_aggregates(
-        df, [*run_cols, *GATEWAY_KEYS],
-        [F.count_if(F.col("quadrant") == name).alias(f"n_{name}") for name in QUADRANTS],
+    df = df.groupBy(*run_cols, *GATEWAY_KEYS).agg(
+        *[F.count_if(F.col("quadrant") == name).alias(f"n_{name}") for name in QUADRANTS]
     )
     occupied = sum(((F.col(f"n_{n}") > 0).cast("int") for n in QUADRANTS), F.lit(0))
     empty = F.lit(0.0)
@@ -92,13 +94,15 @@ def quadrant_weights(df: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreConf
     )
 
 
-def household_score(df: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
-    """Client scores times quadrant weights, summed per household, 0 to 100.
+def with_contributions(df: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
+    """Add each profile's `quadrant`, its gateway's weights, its own `weight` and its part of the household score.
 
     By default the weight is picked with modulation high at >= 444, one step
     wider than the boundary used for counting, as the household score has
     always been computed; the switch uses one boundary for both.
     """
+    df = with_quadrant(df, cfg)
+    df = join_group_aggregates(df, [([*run_cols, *GATEWAY_KEYS], gateway_weights(df, run_cols, cfg))])
     if cfg.single_modulation_boundary:
         mod_high = F.col("med_maxtx") > F.lit(cfg.modulation_high_above)
     else:
@@ -107,33 +111,34 @@ def household_score(df: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreConfi
     weight = F.when(q == "hh", F.col("w_hh")).when(q == "hl", F.col("w_hl")).when(
         q == "lh", F.col("w_lh")
     ).when(q == "ll", F.col("w_ll"))
-    eligible = not_null(GATEWAY_KEYS)
-    df = df.withColumn(
-        "contribution", F.when(eligible, F.col("WIFI_HAPPINESS_INDEX") / F.lit(100.0) * weight)
-    )
+    df = df.withColumn("weight", F.when(not_null(GATEWAY_KEYS), weight))
+    return df.withColumn("contribution", F.col("WIFI_HAPPINESS_INDEX") / F.lit(100.0) * F.col("weight"))
+
+
+def household_scores(df: DataFrame, run_cols: Sequence[str] = ()) -> DataFrame:
+    """One row per household: the sum of its profiles' contributions from 0 to 100, and whether it counts as scored."""
     # Summed as fixed-scale decimals, so the total and its rounding do not
     # depend on the order in which partitions add their rows.
-    df = with_group_aggregates(df, [*run_cols, *HOUSEHOLD_KEYS], [
+    grouped = df.groupBy(*run_cols, *HOUSEHOLD_KEYS).agg(
         F.sum(F.col("contribution").cast("decimal(38,18)")).alias("_exact"),
-        F.max(eligible.cast("int")).alias("_eligible"),
-    ])
+        F.max(not_null(GATEWAY_KEYS).cast("int")).alias("_eligible"),
+    )
     total = F.round(F.col("_exact") * F.lit(100), 2).cast("double")
     clamped = F.when(total < 0, F.lit(0.0)).when(total > 100, F.lit(100.0)).otherwise(total)
-    household_ok = not_null(HOUSEHOLD_KEYS) & (F.col("_eligible") == 1)
-    return (
-        df.withColumn("HOUSEHOLD_HAPPINESS_INDEX", clamped)
-        .withColumn("household_scored", household_ok)
-        .drop("_exact", "_eligible")
+    return grouped.select(
+        *run_cols, *HOUSEHOLD_KEYS, clamped.alias("HOUSEHOLD_HAPPINESS_INDEX"),
+        (not_null(HOUSEHOLD_KEYS) & (F.col("_eligible") == 1)).alias("household_scored"),
     )
 
 
-def client_detail(history: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
+def client_detail(profiles: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
     """Every profile with its component scores, client score and share of the household's usage.
 
-    `history` must already be limited to the window(s) wanted; with run_cols
-    it carries one copy of each row per run it belongs to.
+    `profiles` may hold several runs, told apart by `run_cols`.  They are
+    written once to the shared checkpoint folder, so the history window is
+    read once and the medians are computed once.
     """
-    profiles = client_profiles(history, run_cols, cfg.one_profile_per_mac).where(not_null(IDENTITY_KEYS))
+    profiles = profiles.where(not_null(IDENTITY_KEYS))
     base = materialize(row_components(profiles, cfg).select("*", *clean_labels(cfg)), "score-profiles")
     level1 = join_group_aggregates(base, [
         ([*run_cols, *IDENTITY_KEYS, "tag"], band_utilization(base, run_cols)),
@@ -142,19 +147,28 @@ def client_detail(history: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreCo
     return with_usage_share(with_client_score(level1, cfg))
 
 
+def contributions(profiles: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
+    """What `client_detail` gives, with each profile's weight and part of the household score.
+
+    The first level (band utilization and usage totals) is written once; the
+    levels above only re-read that small table.
+    """
+    return with_contributions(materialize(client_detail(profiles, run_cols, cfg), "score-level1"), run_cols, cfg)
+
+
 def score_detail(history: DataFrame, run_cols: Sequence[str] = (), cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
-    """What `client_detail` gives, with the household's flags, counts, weights and score.
-
-    The household quantities depend on each other in three levels (band
-    utilization and usage totals, then quadrant counts, then the household
-    sum).  Each level is an aggregate joined back to the profiles.  The
-    profiles and the first level are written once to the shared checkpoint
-    folder: the history window is read once, the medians are computed once,
-    and the last two levels only re-read the small first-level table.
+    """Every profile of the history with what `contributions` gives and its household's score.
+
+    `history` must already be limited to the window(s) wanted; with run_cols
+    it carries one copy of each row per run it belongs to.
     """
-    level1 = materialize(client_detail(history, run_cols, cfg), "score-level1")
-    level2 = quadrant_weights(level1, run_cols, cfg)
-    return household_score(level2, run_cols, cfg)
+    df = contributions(client_profiles(history, run_cols, cfg.one_profile_per_mac), run_cols, cfg)
+    return join_group_aggregates(df, [([*run_cols, *HOUSEHOLD_KEYS], household_scores(df, run_cols))])
+
+
+def households(df: DataFrame, run_cols: Sequence[str] = ()) -> DataFrame:
+    """One row per scored household (per run), from profiles with their contributions."""
+    return household_scores(df, run_cols).where("household_scored").drop("household_scored")
 
 
 def score_report(detail: DataFrame, run_at: Column | dt.datetime | None = None) -> DataFrame:
@@ -187,27 +201,12 @@ def score_report(detail: DataFrame, run_at: Column | dt.datetime | None = None)
     ).select(*SCORE_COLUMNS)
 
 
-def households(detail: DataFrame, run_cols: Sequence[str] = ()) -> DataFrame:
-    """One row per scored household (per run)."""
-    return (
-        detail.where(F.col("household_scored"))
-        .select(*run_cols, *HOUSEHOLD_KEYS, "HOUSEHOLD_HAPPINESS_INDEX")
-        .dropDuplicates([*run_cols, *HOUSEHOLD_KEYS])
-    )
-
-
-def score_run(history: DataFrame, run_at: dt.datetime, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
-    """Scores of one run T over the trailing window T - 24h .. T."""
-    window = trailing_window(history, run_at, cfg.window_hours)
-    return score_report(score_detail(window, (), cfg), run_at)
-
-
 def runs_of_each_row(history: DataFrame, first: dt.datetime, last: dt.datetime, hours: int = 24) -> DataFrame:
     """Tag every row with each run hour whose trailing window holds it.
 
     A row at hour h belongs to runs h .. h + hours, limited to [first, last].
-    This is the expansion a sliding window does; it happens before the first
-    shuffle, and the profile aggregate right after it folds the copies back.
+    For a few runs, or runs that see different rows; `sliding_profiles` covers
+    long ranges without copying each row into every run.
     """
     lo, hi = hour_literal(first), hour_literal(last)
     start = F.greatest(F.col("received_hour"), lo)

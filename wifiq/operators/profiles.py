@@ -30,6 +30,8 @@ MEDIANS = {
     "med_rx": "rx",
     "channel_utilization": "channel_utilization",
 }
+#: Run hours whose windows are cut from one group of a client's rows.
+STRETCH = 72
 
 
 def trailing_window(history: DataFrame, end: dt.datetime, hours: int = 24) -> DataFrame:
@@ -42,6 +44,11 @@ def trailing_window(history: DataFrame, end: dt.datetime, hours: int = 24) -> Da
     return history.where((F.col("received_hour") >= lo) & (F.col("received_hour") <= hour_literal(end)))
 
 
+def exact_number_text(name: str) -> Column:
+    """A number as text that is equal for equal numbers: 0.0 and -0.0 together, NaN as one value."""
+    return F.when(F.col(name) == 0, F.lit("0")).otherwise(F.col(name).cast("string"))
+
+
 def client_profiles(history: DataFrame, run_cols: Sequence[str] = (), per_mac: bool = False) -> DataFrame:
     """One row per run, gateway identity, MAC and reported client count.
 
@@ -57,9 +64,7 @@ def client_profiles(history: DataFrame, run_cols: Sequence[str] = (), per_mac: b
     # window, which would make Spark shuffle twice; grouping on an exact text
     # form of total_clients (0.0 and -0.0 together, NaN as one value) keeps
     # a single partitioning.
-    tc_key = F.when(F.col("total_clients") == 0, F.lit("0")).otherwise(F.col("total_clients").cast("string"))
-    if per_mac:
-        tc_key = F.lit("")
+    tc_key = F.lit("") if per_mac else exact_number_text("total_clients")
     # A 64-bit hash of the keys leads them: sorting for the window and the
     # aggregate then compares one number first instead of ten texts.  The
     # hash is a function of the keys, so the groups are unchanged.
@@ -84,6 +89,61 @@ def client_profiles(history: DataFrame, run_cols: Sequence[str] = (), per_mac: b
     return out.drop("_tc", "_kh").withColumn("med_snr", F.col("med_snr").cast("int"))
 
 
+def sliding_profiles(history: DataFrame, first: dt.datetime, last: dt.datetime, hours: int = 24,
+                     run_cols: Sequence[str] = (), per_mac: bool = False) -> DataFrame:
+    """What `client_profiles` gives for every run hour first..last, each over its own trailing window.
+
+    A row belongs to up to hours + 1 runs, but it isn't copied into each of
+    them: a client's rows meet once per STRETCH run hours, and the windows are
+    cut from them there.  Adds `run_hour`.  `run_cols` tells apart versions of
+    the history that share a plan.  A client has a few rows an hour, so what
+    meets in one group stays small however long the history is.
+    """
+    lo, hi = (int(as_utc(t).timestamp()) // 3600 for t in (first, last))
+    seconds = F.unix_seconds("received_hour")
+    rows = trailing_window(history, last, (hi - lo) + hours).withColumns({
+        "_tc": F.lit("") if per_mac else exact_number_text("total_clients"),
+        # First and last run hour whose window holds the row.
+        "_a": F.greatest(F.ceil(seconds / 3600), F.lit(lo)),
+        "_b": F.least(F.floor(seconds / 3600) + hours, F.lit(hi)),
+    })
+    stretches = F.sequence(F.floor(F.col("_a") / STRETCH), F.floor(F.col("_b") / STRETCH))
+    group = [*run_cols, *PROFILE_KEYS[:-1], "_tc", "_stretch"]
+    order = F.struct("received_hour", "tag", "client_type")
+    sources = [*MEDIANS.values(), "packets_sent", "retransmissions", "reboot", "channel_width", "tag", "client_type", "total_clients", *LABELS]
+    rows = rows.where("_a <= _b").withColumn("_stretch", F.explode(stretches)).withColumn("_kh", F.xxhash64(*group))
+    met = rows.groupBy("_kh", *group).agg(F.collect_list(F.struct("_a", "_b", order.alias("_order"), *sources)).alias("_rows"))
+
+    start = F.col("_stretch") * STRETCH
+    covered = F.transform("_rows", lambda r: F.sequence(F.greatest(r["_a"], start), F.least(r["_b"], start + STRETCH - 1)))
+    windows = F.transform(F.array_distinct(F.flatten(covered)), lambda t: F.struct(
+        t.alias("run"), F.filter("_rows", lambda r: (r["_a"] <= t) & (t <= r["_b"])).alias("rows")))
+    cut = met.select(*group, F.explode(windows).alias("_w")).select(*group, "_w.run", F.col("_w.rows").alias("_rows"))
+    cut = cut.withColumn("_last", F.array_max("_rows._order"))
+    cut = cut.withColumn("_latest", F.filter("_rows", lambda r: r["_order"] == F.col("_last")))
+
+    def median(name: str) -> Column:
+        values = F.col(f"_rows.{name}")
+        nulls = F.size(F.filter(values, lambda v: v.isNull()))  # they are sorted to the front
+        return F.get(F.sort_array(values), nulls + F.floor((F.size(values) - nulls - 1) / 2).cast("int"))
+
+    def total(name: str, zero: Column) -> Column:
+        values = F.col(f"_rows.{name}")
+        return F.when(F.array_max(values).isNotNull(), F.aggregate(values, zero, lambda x, y: x + F.coalesce(y, zero)))
+
+    return cut.select(
+        *run_cols, F.timestamp_seconds(F.col("run") * 3600).alias("run_hour"), *PROFILE_KEYS[:-1],
+        F.array_max("_rows.total_clients").alias("total_clients"),
+        *[median(source).alias(name) for name, source in MEDIANS.items()],
+        total("packets_sent", F.lit(0.0)).alias("sum_usage"),
+        total("retransmissions", F.lit(0.0)).alias("sum_retransmissions"),
+        total("reboot", F.lit(0).cast("bigint")).alias("sum_reboot"),
+        *[F.array_max(f"_rows.{c}").alias(c) for c in ("channel_width", "tag", "client_type")],
+        F.size("_rows").cast("bigint").alias("rows"),
+        *[F.array_min(f"_latest.{c}").alias(f"raw_{c}") for c in LABELS],
+    ).withColumn("med_snr", F.col("med_snr").cast("int"))
+
+
 def profile_columns() -> list[str]:
     return [
         *PROFILE_KEYS,

@@ -34,7 +34,11 @@ def detail_at(spark: SparkSession, root: str, t=DEFAULT_T, cfg: ScoreConfig = DE
 
 
 def clients_at(spark: SparkSession, root: str, t=DEFAULT_T, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
-    return hh.client_detail(_window(spark, root, t, cfg), (), cfg)
+    return hh.client_detail(pr.client_profiles(_window(spark, root, t, cfg), (), cfg.one_profile_per_mac), (), cfg)
+
+
+def contributions_at(spark: SparkSession, root: str, t=DEFAULT_T, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
+    return hh.contributions(pr.client_profiles(_window(spark, root, t, cfg), (), cfg.one_profile_per_mac), (), cfg)
 
 
 def client_profile_24h(spark: SparkSession, root: str) -> DataFrame:
@@ -84,9 +88,8 @@ def household_usage_share(spark: SparkSession, root: str) -> DataFrame:
 
 def usage_quadrant_weights(spark: SparkSession, root: str) -> DataFrame:
     """Per gateway, profiles per usage quadrant and the weight of each."""
-    d = detail_at(spark, root).where(hh.not_null(HOUSEHOLD_KEYS))
-    cols = ["n_hh", "n_hl", "n_lh", "n_ll", "distributor", "w_hh", "w_hl", "w_lh", "w_ll"]
-    return d.select(*GATEWAY_KEYS, *cols).dropDuplicates(GATEWAY_KEYS)
+    weights = hh.gateway_weights(hh.with_quadrant(clients_at(spark, root)))
+    return weights.where(hh.not_null(HOUSEHOLD_KEYS)).drop("total_weights")
 
 
 def client_wifi_score(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +99,7 @@ def client_wifi_score(spark: SparkSession, root: str) -> DataFrame:
 
 def household_wifi_score(spark: SparkSession, root: str) -> DataFrame:
     """Per household, the usage-weighted Wi-Fi score."""
-    return hh.households(detail_at(spark, root))
+    return hh.households(contributions_at(spark, root))
 
 
 def score_run(spark: SparkSession, root: str, t=DEFAULT_T, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
@@ -135,8 +138,15 @@ def runs_at(history: DataFrame, runs: Sequence[dt.datetime], hours: int = 24) ->
 
 def household_scores_at(history: DataFrame, runs: Sequence[dt.datetime], cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
     """Household scores of several runs in one plan, keyed by run_hour."""
-    detail = hh.score_detail(runs_at(history, runs, cfg.window_hours), ["run_hour"], cfg)
-    return hh.households(detail, ["run_hour"])
+    profiles = pr.client_profiles(runs_at(history, runs, cfg.window_hours), ["run_hour"], cfg.one_profile_per_mac)
+    return hh.households(hh.contributions(profiles, ["run_hour"], cfg), ["run_hour"])
+
+
+def household_scores_between(history: DataFrame, first: dt.datetime, last: dt.datetime,
+                             cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
+    """Household scores of every run hour first..last, without copying each row into every run."""
+    profiles = pr.sliding_profiles(history, first, last, cfg.window_hours, per_mac=cfg.one_profile_per_mac)
+    return hh.households(hh.contributions(profiles, ["run_hour"], cfg), ["run_hour"])
 
 
 def score_drop_alerts(spark: SparkSession, root: str, t=DROP_T, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
@@ -161,7 +171,7 @@ def score_drop_alerts(spark: SparkSession, root: str, t=DROP_T, cfg: ScoreConfig
 
 def postal_code_score_summary(spark: SparkSession, root: str, t=DEFAULT_T) -> DataFrame:
     """Per postal code and family, how household scores are distributed."""
-    scores = hh.households(detail_at(spark, root, t))
+    scores = hh.households(contributions_at(spark, root, t))
     s = F.col("HOUSEHOLD_HAPPINESS_INDEX")
     return scores.groupBy("postalCode", "GW_MODEL").agg(
         F.count(F.lit(1)).alias("households"),
@@ -176,8 +186,7 @@ def household_score_trend_of(history: DataFrame, cfg: ScoreConfig = DEFAULT_SCOR
     """Household scores at every whole run hour of the history, each over its own window."""
     span = instant_range(history, "received_hour")
     first, last = span if span is not None else (DEFAULT_T, DEFAULT_T)
-    expanded = hh.runs_of_each_row(history, first, last, cfg.window_hours)
-    return hh.households(hh.score_detail(expanded, ["run_hour"], cfg), ["run_hour"])
+    return household_scores_between(history, first, last, cfg)
 
 
 def household_score_trend(spark: SparkSession, root: str) -> DataFrame:

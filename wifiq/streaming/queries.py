@@ -25,8 +25,8 @@ from wifiq.config import DEFAULT_SCORE, ScoreConfig
 from wifiq.functions.text import row_digest
 from wifiq.functions.timeutil import hour_literal, instant_range, utc_date
 from wifiq.operators import telemetry as tm
-from wifiq.operators.household import households, runs_of_each_row, score_detail
 from wifiq.plans.analytics import CLIENT_MAC_LISTS, listed_macs
+from wifiq.plans.scores import household_scores_between
 from wifiq.schemas import CLIENT_HOUR, GATEWAY_REPORTS, HOUSEHOLD_KEYS
 from wifiq.sources.sinks import hour_partitioned, replace_partitions
 from wifiq.sources.tables import table_path
@@ -276,8 +276,7 @@ def stream_trailing_household_scores(spark: SparkSession, root: str,
             # Runs between the old latest hour and this batch still see older rows.
             first = min(first, earlier[1] + dt.timedelta(hours=1))
         last = min(last, max(span[1], earlier[1]) if earlier else span[1])
-        expanded = runs_of_each_row(every.drop("batch_id"), first, last, hours)
-        scores = households(score_detail(expanded, ["run_hour"], cfg), ["run_hour"])
+        scores = household_scores_between(every.drop("batch_id"), first, last, cfg)
         staged = os.path.join(folder, f"scores-{batch_id}")
         scores.write.mode("overwrite").parquet(staged)
         replace_partitions(spark.read.parquet(staged), scores_path, "run_hour")

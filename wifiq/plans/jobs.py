@@ -24,6 +24,7 @@ from wifiq.operators import telemetry as tm
 from wifiq.operators.household import score_detail, score_report
 from wifiq.operators.wide import WIDE_COLUMNS, wide_hourly
 from wifiq.plans import hourly
+from wifiq.plans.corrections import partitioned_history, rerun_gateway_hours
 from wifiq.plans.scores import runs_at
 from wifiq.schemas import BAND_LISTS, CLIENT_HOUR_COLUMNS, SCORE_COLUMNS
 from wifiq.sources import sinks
@@ -204,8 +205,7 @@ def without_copies(history: DataFrame) -> DataFrame:
 def history_rerun_dedupe(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite a partitioned copy of the client-hour history without rerun copies; returns its rows."""
     folder = run_folder(spark, "history-dedupe")
-    path = os.path.join(folder, "client_hour_history")
-    sinks.replace_partitions(tb.client_hour_history(spark, root), path, "received_hour", CLIENT_HOUR_COLUMNS)
+    path = partitioned_history(spark, root, folder)
     dedupe_history_in_place(spark, path, folder)
     return sinks.read_history(spark, path, CLIENT_HOUR_COLUMNS)
 
@@ -245,11 +245,10 @@ def rerun_needed_hours_of(reports: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def rerun_needed_hours(spark: SparkSession, root: str) -> DataFrame:
-    """Straggling gateway-hours at or before the latest history hour, handed to a rerun of their hours."""
+    """Straggling gateway-hours at or before the latest history hour, rerun and replaced in a copy of the history."""
     needed = materialize(rerun_needed_hours_of(tb.gateway_reports(spark, root), tb.client_hour_history(spark, root)), "needed-hours")
-    runs = runs_of_hours(needed)
-    if runs:
-        ingest_many(spark, root, run_folder(spark, "rerun"), runs)
+    folder = run_folder(spark, "rerun")
+    rerun_gateway_hours(spark, root, needed, partitioned_history(spark, root, folder), os.path.join(folder, "staged"))
     return needed
 
 

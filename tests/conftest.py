@@ -10,7 +10,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ["gateway_reports", "cpe_device_events", "modem_tier_daily", "client_hour_history"]
+TABLES = ["gateway_reports", "cpe_device_events", "modem_tier_daily", "client_hour_history", "report_arrivals"]
 
 
 def data_dir(sf: str) -> str:

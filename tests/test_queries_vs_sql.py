@@ -10,9 +10,10 @@ import pytest
 
 from compare import assert_close_by_key, assert_same_rows
 from conftest import data_dir, duck_rows
-from wifiq.plans import analytics, hourly, inventory, jobs, scores
+from wifiq.plans import analytics, hourly, incidents, inventory, jobs, labels, scores
 from wifiq.plans.statements import sql_statements
 from wifiq.streaming import queries as streams
+from wifiq.streaming import versions
 
 QUERIES = {
     "client_profile_24h": scores.client_profile_24h,
@@ -62,7 +63,7 @@ ROUNDING_TIES = {
 }
 
 for name in sql_statements():
-    for module in (hourly, scores, analytics, inventory, jobs, streams):
+    for module in (hourly, scores, analytics, incidents, inventory, jobs, labels, streams, versions):
         if name not in QUERIES and hasattr(module, name):
             QUERIES[name] = getattr(module, name)
 

@@ -169,6 +169,28 @@ def score_drop_alerts(spark: SparkSession, root: str, t=DROP_T, cfg: ScoreConfig
     return j.where(F.col("drop") >= 20).select(*HOUSEHOLD_KEYS, "score_before", "score_after", "drop")
 
 
+def household_score_drivers(spark: SparkSession, root: str, t=DEFAULT_T, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
+    """Per household, how many points of its score each component costs, worst first.
+
+    Each contributing client loses its weight times the component's weight
+    times what the component lacks of 1.  Pods are scored on signal alone and
+    have no such parts.
+    """
+    components = {
+        "rssi": cfg.w_rssi * (1 - F.least("norm_rssi", F.lit(1.0))), "snr": cfg.w_snr * (1 - F.least("norm_snr", F.lit(1.0))),
+        "rx": cfg.w_rx * (1 - F.least("norm_rx", F.lit(1.0))), "tx": cfg.w_tx * (1 - F.least("norm_tx", F.lit(1.0))),
+        "util": cfg.w_util * (1 - F.least("norm_util", F.lit(1.0))), "reboot": cfg.w_reboot * (1 - F.least("norm_reboot", F.lit(1.0))),
+    }
+    clients = contributions_at(spark, root, t, cfg).where(
+        hh.not_null([*HOUSEHOLD_KEYS, "contribution"]) & (F.col("client_type") == "connected_client"))
+    lost = clients.groupBy(*HOUSEHOLD_KEYS).agg(*[F.sum(100 * F.col("weight") * c).alias(f"_{name}") for name, c in components.items()])
+    # Sorted by falling points, then by name.
+    parts = F.sort_array(F.array(*[
+        F.struct((-F.round(f"_{name}", 6)).alias("order"), F.lit(name).alias("component"), F.col(f"_{name}").alias("lost_points")) for name in components]))
+    return lost.select(*HOUSEHOLD_KEYS, F.posexplode(parts).alias("_place", "_part")).select(
+        *HOUSEHOLD_KEYS, "_part.component", "_part.lost_points", (F.col("_place") + 1).alias("driver_rank"))
+
+
 def postal_code_score_summary(spark: SparkSession, root: str, t=DEFAULT_T) -> DataFrame:
     """Per postal code and family, how household scores are distributed."""
     scores = hh.households(contributions_at(spark, root, t))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from wifiq.llm import language
@@ -34,3 +35,21 @@ def test_nothing_to_learn_from(spark):
     frame = spark.createDataFrame([("some text", None)], "text string, lang string")
     model = language.learn_languages(frame)
     assert frame.select(language.identify(F.col("text"), model).alias("f")).first().f.lang == "und"
+
+
+def test_long_texts_are_added_up_in_pieces(monkeypatch):
+    rng = np.random.default_rng(3)
+    model = language.LanguageModel(["a", "b"], np.append(rng.random((language.CELLS, 2)), np.zeros((1, 2)), 0).astype(np.float32))
+    texts = [rng.bytes(n) for n in (3, 64, 65, 66, 5_000, 128, 4)]
+    whole = language.segment_likelihoods(texts, model)
+    monkeypatch.setattr(language, "AT_ONCE", 3)
+    assert all(np.allclose(a, b) for a, b in zip(whole, language.segment_likelihoods(texts, model)))
+    for text, first in zip(texts, whole[1]):
+        cells = language.gram_cells(np.frombuffer(text, np.uint8))[:64]
+        assert np.allclose(whole[0][first], model.weight[cells].sum(0), atol=1e-3)
+
+
+def test_table_without_rows(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string")
+    model = language.learn_languages(docs)
+    assert docs.select(language.identify(docs["text"], model)).collect() == []

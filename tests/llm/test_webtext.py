@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from wifiq.llm import webtext
 
@@ -36,6 +37,18 @@ def test_wrappers_that_look_like_boilerplate_keep_their_text():
     assert webtext.candidate_blocks(several)[0] == blocks * 3
 
 
+def test_names_that_only_resemble_boilerplate_keep_their_text():
+    inner = "<div class='share-price'>The share price fell by ten.</div><p id=search-for-life>Is there life?</p><div class='share-buttons'>Tweet</div><div id=ad_slot_2>Buy</div>"
+    for page in (f"<article><p>One.</p>{inner}</article>", f"<p>One.</p>{inner}"):
+        assert webtext.candidate_blocks(page)[0] == ["One.", "The share price fell by ten.", "Is there life?"]
+
+
+def test_unfinished_tags_take_linear_time():
+    start = time.process_time()
+    assert webtext.candidate_blocks("<p>text</p>" + "<a" * 500_000)[0] == ["text"]
+    assert time.process_time() - start < 5
+
+
 def test_repeated_runs_go_and_unique_ones_stay(spark, monkeypatch):
     monkeypatch.setattr(webtext, "GROUP_PAGES", 40)
     rng = random.Random(8)

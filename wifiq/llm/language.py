@@ -17,6 +17,8 @@ from wifiq.llm.tables import read_table
 CELLS = 1 << 17
 #: Bytes of text that are taken to be in one language.
 SEGMENT = 64
+#: Segments whose likelihoods are added up at once.
+AT_ONCE = 4_096
 #: Texts of about so many bytes are weighed together.
 TOGETHER = 1 << 18
 ROUNDS = 12
@@ -71,10 +73,16 @@ def segment_likelihoods(texts: list[bytes], model: LanguageModel) -> tuple[np.nd
     Texts have three bytes at least.
     """
     ends = np.cumsum([0] + [len(t) for t in texts])
-    cells = np.append(gram_cells(np.frombuffer(b"".join(texts), np.uint8)).astype(np.int64), [CELLS, CELLS])
-    cells[ends[1:] - 1] = cells[ends[1:] - 2] = CELLS
+    data = np.frombuffer(b"".join(texts) + b"\0\0", np.uint8)
     starts = [np.arange(a, b, SEGMENT) for a, b in zip(ends[:-1], ends[1:])]
-    return np.add.reduceat(model.weight[cells], np.concatenate(starts), 0).astype(float), np.cumsum([0] + [len(s) for s in starts])
+    segments, last = np.append(np.concatenate(starts), ends[-1]), np.sort(np.concatenate((ends[1:] - 2, ends[1:] - 1)))
+    sums = []
+    for i in range(0, len(segments) - 1, AT_ONCE):  # a long text takes little more memory than a short one
+        first = segments[i : i + AT_ONCE + 1]
+        cells = gram_cells(data[first[0] : first[-1] + 2]).astype(np.int64)
+        cells[last[np.searchsorted(last, first[0]) : np.searchsorted(last, first[-1])] - first[0]] = CELLS
+        sums.append(np.add.reduceat(model.weight[cells], first[:-1] - first[0], 0).astype(float))
+    return np.concatenate(sums), np.cumsum([0] + [len(s) for s in starts])
 
 
 def mixture(likely: np.ndarray, first: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -28,18 +28,29 @@ BLOCKS = set(
 SKIPPED = set("button canvas head iframe noscript object script select style svg template textarea".split())
 #: Elements that hold boilerplate, unless the page's text is inside.
 ASIDE = set("aside dialog footer form menu nav".split())
-#: Parts of class names and ids that mark boilerplate.
+#: Words that class names and ids of boilerplate consist of, with words for layout beside them.
 MARKS = set(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer login masthead menu "
     "modal nav navbar navigation newsletter notice notification pager pagination popup promo recommended related respond search share sharing "
     "sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+LAYOUT = set(
+    "area bar block body bottom box btn button buttons container content elementor form group header icons inner item items left link links list mobile outer overlay "
+    "panel post posts right row section site slot text title top unit wrap wrapper".split()
+)
 #: Names of elements with readers' comments.
 REMARKS = re.compile(r"\b(comments?|disqus|respond)\b")
+UNFINISHED = re.compile(r"<[a-zA-Z/!?]")
 ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 
+def names_boilerplate(name: str) -> bool:
+    """Whether a class name or id speaks of boilerplate and of nothing else: ad-slot-2 does, share-price doesn't."""
+    parts = set(re.split(r"[-_\d]+", name)) - {""}
+    return bool(parts & MARKS) and parts <= MARKS | LAYOUT
+
+
 @dataclass(eq=False)
 class Part:
     """An element that looks like boilerplate (`suspect`) or is an article or main element; `remarks` if it is named after comments."""
@@ -66,7 +77,9 @@ class PageBlocks(HTMLParser):
         self._text: list[tuple[str, bool, tuple[Part, ...]]] = []
         self._parts: list[Part] = []
         self._skipping = self._links = 0
-        self.feed(re.sub(r"<[a-zA-Z/!?][^>]*$", "", html))
+        last = html.rfind(">") + 1
+        unfinished = UNFINISHED.search(html, last)
+        self.feed(html[: unfinished.start()] if unfinished else html)
         self.close()
         self._end_block()
         wrappers = self._wrappers()
@@ -121,7 +134,7 @@ class PageBlocks(HTMLParser):
         if tag in ("article", "main"):
             return "comment" in names
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in (attributes.get("style") or "").replace(" ", "").lower()
-        return hidden or (attributes.get("role") or "").lower() in ROLES or any(part in MARKS for name in names for part in re.split(r"[-_]+", name))
+        return hidden or (attributes.get("role") or "").lower() in ROLES or any(map(names_boilerplate, names))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:

@@ -16,7 +16,7 @@ from wifiq.operators import devices as dv
 from wifiq.operators import household as hh
 from wifiq.operators import telemetry as tm
 from wifiq.operators.profiles import trailing_window
-from wifiq.plans import jobs, pipeline
+from wifiq.plans import jobs, pipeline, scores
 from wifiq.sources import tables as tb
 
 AT = hour(5, 8)
@@ -97,3 +97,13 @@ def test_one_profile_per_mac(spark):
     default = hh.score_detail(history)
     per_mac = hh.score_detail(history, cfg=ScoreConfig(one_profile_per_mac=True))
     assert default.select(*keys).distinct().count() == per_mac.count() < default.count()
+
+
+def test_corrected_scores_ignore_repeated_rows(spark):
+    history = trailing_window(tb.client_hour_history(spark, data_dir("odd")), scores.DEFAULT_T)
+    once = {tuple(r)[:6]: tuple(r)[6:] for r in scores.score_fault_impact_of(history).collect()}
+    twice = {tuple(r)[:6]: tuple(r)[6:] for r in scores.score_fault_impact_of(history.union(history)).collect()}
+    assert once and {k: v[1] for k, v in once.items()} == {k: v[1] for k, v in twice.items()}
+    now = {tuple(r)[:6]: r[6] for r in scores.household_wifi_score(spark, data_dir("odd")).collect()}
+    assert {k: v[0] for k, v in once.items() if k in now} == now
+    assert any(now != fixed for now, fixed in once.values())

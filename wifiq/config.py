@@ -81,6 +81,9 @@ class ScoreConfig:
     # Trailing window: T - window_hours .. T, both ends included.
     window_hours: int = 24
 
+    # With fix_pod_scale, a pod's score rises over so many dB from -100.
+    pod_range: float = 70.0
+
     # Switches.  False reproduces the historical numbers.
     # The SNR score is replaced by the RSSI score when strictly between 0 and 1.
     fix_snr_fallback: bool = False

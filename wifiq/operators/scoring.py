@@ -50,7 +50,7 @@ def signal_scores(profiles: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -> Data
     rssi = F.col("med_rssi")
     client_rssi = clamp01(r2((rssi - floor) / (F.lit(RSSI_CEILING) - floor)))
     if cfg.fix_pod_scale:
-        pod_rssi = clamp01(r2((rssi + 100.0) / 70.0))
+        pod_rssi = clamp01(r2((rssi + 100.0) / cfg.pod_range))
     else:
         pod_rssi = clamp01(r2(F.lit(1.0) - (rssi + 100.0) / 99.0))
     norm_rssi = F.coalesce(

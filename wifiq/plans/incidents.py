@@ -9,6 +9,7 @@ from wifiq.functions.text import row_digest
 from wifiq.operators import telemetry as tm
 from wifiq.operators.devices import tier_lookup
 from wifiq.sources import tables as tb
+from wifiq.sources.workdir import materialize
 from wifiq.streaming.queries import ERROR_ALERT_TOTAL, error_totals_stream
 
 #: Hours on either side of a firmware change that are compared.
@@ -76,3 +77,39 @@ def gateway_incident_timeline_of(reports: DataFrame, tiers: DataFrame) -> DataFr
 def gateway_incident_timeline(spark: SparkSession, root: str) -> DataFrame:
     """One ordered timeline per gateway, for support calls."""
     return gateway_incident_timeline_of(tb.gateway_reports(spark, root), tb.modem_tier_daily(spark, root))
+
+
+def reboot_common_factors_of(reports: DataFrame, least_gateways: int = 2) -> DataFrame:
+    """Reboot rates of all gateway-hours that share a firmware, head-end, postal code, model or any set of these.
+
+    Hours are added up per gateway and its attributes before they are counted
+    for each of the fifteen sets, so a large group costs no more than its
+    gateways.  `lift` compares a group's rate with that of all hours.
+    """
+    sources = {
+        "firmware": tm.dev("firmwareVersion"), "cmts": tm.attr("CMTSMAC_split"), "postal_code": tm.dev("postalCode"), "model": tm.dev("model"),
+    }
+    names = list(sources)
+    hours = reports.where(tm.dev("deviceSourceId").isNotNull()).groupBy(tm.dev("deviceSourceId").alias("gateway"), "received_hour").agg(
+        *[F.max(c).alias(name) for name, c in sources.items()], F.max(tm.attr("rdkb_rebootreason_split").isNotNull()).alias("rebooted"))
+    sums = F.sum("hours").alias("hours"), F.sum("reboot_hours").alias("reboot_hours")
+    gateways = materialize(hours.groupBy("gateway", *names).agg(F.count(F.lit(1)).alias("hours"), F.count_if("rebooted").alias("reboot_hours")), "gateway-reboots")
+    total = gateways.agg(*sums).first()
+    sets = [[n for i, n in enumerate(names) if mask >> i & 1] for mask in range(1, 1 << len(names))]
+    # A set with a NULL in it gives no struct.
+    structs = [
+        F.when(sum((F.col(n).isNull().cast("int") for n in chosen), F.lit(0)) == 0,
+               F.struct(*[(F.col(n) if n in chosen else F.lit(None).cast("string")).alias(n) for n in names])) for chosen in sets]
+    shared = gateways.select("gateway", "hours", "reboot_hours", F.explode(F.array_compact(F.array(*structs))).alias("_set"))
+    per_gateway = shared.groupBy("_set", "gateway").agg(*sums)
+    found = per_gateway.groupBy("_set").agg(
+        F.count(F.lit(1)).alias("gateways"), F.count_if(F.col("reboot_hours") > 0).alias("rebooted_gateways"), *sums
+    ).where(F.col("gateways") >= least_gateways)
+    rate = (total["reboot_hours"] or 0) / (total["hours"] or 1)
+    lift = F.col("reboot_hours") / F.col("hours") / F.lit(rate) if rate else F.lit(None).cast("double")
+    return found.select("_set.*", "gateways", "rebooted_gateways", "hours", "reboot_hours", lift.alias("lift"))
+
+
+def reboot_common_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Which firmware, head-end, postal code, model or combination of them reboots more than the fleet."""
+    return reboot_common_factors_of(tb.gateway_reports(spark, root))

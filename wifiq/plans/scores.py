@@ -21,6 +21,13 @@ DEFAULT_T = dt.datetime(2026, 5, 2, 0, tzinfo=dt.timezone.utc)
 DROP_T = dt.datetime(2026, 5, 3, 0, tzinfo=dt.timezone.utc)
 
 
+#: Scoring with its known faults corrected: SNR and pod scales, link rates above 1, one profile per client and one modulation boundary.
+CORRECTED = ScoreConfig(
+    fix_xb7t_snr_bounds=True, fix_snr_fallback=True, fix_pod_scale=True, pod_range=99.0, clamp_link_rates=True,
+    one_profile_per_mac=True, single_modulation_boundary=True,
+)
+
+
 def _window(spark: SparkSession, root: str, t: dt.datetime, cfg: ScoreConfig) -> DataFrame:
     return pr.trailing_window(tb.client_hour_history(spark, root), t, cfg.window_hours)
 
@@ -191,6 +198,24 @@ def household_score_drivers(spark: SparkSession, root: str, t=DEFAULT_T, cfg: Sc
         *HOUSEHOLD_KEYS, "_part.component", "_part.lost_points", (F.col("_place") + 1).alias("driver_rank"))
 
 
+def score_fault_impact_of(window: DataFrame, corrected: ScoreConfig = CORRECTED) -> DataFrame:
+    """Household scores of one window as they are computed, beside scores with the known faults corrected.
+
+    The corrected scores also count rows once that reruns have repeated.
+    """
+    def scores(rows: DataFrame, cfg: ScoreConfig, name: str) -> DataFrame:
+        profiles = pr.client_profiles(rows, (), cfg.one_profile_per_mac)
+        return hh.households(hh.contributions(profiles, (), cfg)).withColumnRenamed("HOUSEHOLD_HAPPINESS_INDEX", name)
+
+    both = scores(window, DEFAULT_SCORE, "score_now").unionByName(scores(window.distinct(), corrected, "score_fixed"), allowMissingColumns=True)
+    return both.groupBy(*HOUSEHOLD_KEYS).agg(F.max("score_now").alias("score_now"), F.max("score_fixed").alias("score_fixed"))
+
+
+def score_fault_impact(spark: SparkSession, root: str, t=DEFAULT_T) -> DataFrame:
+    """What correcting the scoring faults would change for each household."""
+    return score_fault_impact_of(_window(spark, root, t, DEFAULT_SCORE))
+
+
 def postal_code_score_summary(spark: SparkSession, root: str, t=DEFAULT_T) -> DataFrame:
     """Per postal code and family, how household scores are distributed."""
     scores = hh.households(contributions_at(spark, root, t))
